@@ -20,16 +20,18 @@ from tablelab.functions.stats import normal_pdf
 GRID_POINTS = 256
 
 
-def bandwidth_stats(values: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Per group: n, min, max, sample sd, exact quartiles, bandwidth h and grid bounds.
+def bandwidth_stats(values: DataFrame, group: list[str], value: str, approx_quantiles: bool = False) -> DataFrame:
+    """Per group: n, min, max, sample sd, quartiles, bandwidth h and grid bounds.
 
-    The exact quartiles use ``percentile``, whose per-group buffer holds one
-    entry per distinct value (not per row).
+    Exact quartiles use ``percentile``, whose per-group buffer holds one entry
+    per distinct value (not per row); for continuous values at scale pass
+    ``approx_quantiles`` to use bounded ``percentile_approx`` summaries.
     """
     v = F.col(value)
+    q = F.percentile_approx(v, [0.25, 0.75], 10000) if approx_quantiles else F.percentile(v, [0.25, 0.75])
     g = values.where(v.isNotNull()).groupBy(*group).agg(
         F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"), F.stddev_samp(v).alias("sd"),
-        F.percentile(v, [0.25, 0.75]).alias("_q"),
+        q.cast("array<double>").alias("_q"),
     )
     iqr = F.col("_q")[1] - F.col("_q")[0]
     spread = F.when(F.least(F.col("sd"), iqr / 1.34) > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
@@ -71,7 +73,7 @@ def kernel_density(values: DataFrame, value: str, group: list[str] | None = None
     return _curve(weighted, stats, group)
 
 
-def binned_kernel_density(values: DataFrame, value: str, group: list[str] | None = None, bins: int = 4096) -> DataFrame:
+def binned_kernel_density(values: DataFrame, value: str, group: list[str] | None = None, bins: int = 4096, approx_quantiles: bool = False) -> DataFrame:
     """Kernel density from ``bins`` equal-width bins per group (bin mean as location).
 
     The grid and bandwidth are those of the exact curve; each bin contributes
@@ -79,7 +81,7 @@ def binned_kernel_density(values: DataFrame, value: str, group: list[str] | None
     """
     group = group or []
     v = values.where(F.col(value).isNotNull())
-    stats = bandwidth_stats(v, group, value)
+    stats = bandwidth_stats(v, group, value, approx_quantiles)
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     b = F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(bins - 1))
     binned = (
