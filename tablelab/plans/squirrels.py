@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.operators.smote import smote
 from tablelab.sources.tables import read_table
 
 # The twelve behaviour flags used as features, in this order.
@@ -96,3 +97,16 @@ WITH a AS (SELECT primary_fur_color, count(*) AS n, """ + ", ".join(
 l AS (UNPIVOT a ON """ + ", ".join(BEHAVIOURS) + """ INTO NAME behaviour VALUE k)
 SELECT primary_fur_color, behaviour, n, k, k / n AS rate FROM l
 """
+
+
+def behaviour_features(squirrels: DataFrame) -> DataFrame:
+    """Sightings with a known fur colour and the twelve flags as 0.0 / 1.0."""
+    s = squirrels.where(F.col("primary_fur_color").isNotNull())
+    return s.select("sighting_id", "primary_fur_color", *[F.col(b).cast("double").alias(b) for b in BEHAVIOURS])
+
+
+def fur_class_rebalance_query(spark: SparkSession, root: str, classes: tuple[str, ...] = ("Black", "Cinnamon"), n: int = 1000, k: int = 5, seed: int = 1) -> DataFrame:
+    """Synthetic behaviour rows for the rarest fur colours by neighbour interpolation."""
+    feats = behaviour_features(read_table(spark, root, "squirrels"))
+    out = smote(feats, "primary_fur_color", "sighting_id", BEHAVIOURS, list(classes), n, k, seed)
+    return out.withColumnRenamed("primary_fur_color", "fur_color")

@@ -336,3 +336,13 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY entered_at DESC) AS rn FROM surveys)
 WHERE rn = 1
 """
+
+
+def upsert_into(spark: SparkSession, current_path: str | None, batch: DataFrame, out_path: str) -> DataFrame:
+    """Merge ``batch`` into the latest-entry table at ``current_path`` and write it to ``out_path``.
+
+    Each merge writes a new table version, so a failed merge leaves the
+    previous version intact and a replayed batch produces the same version.
+    """
+    current = spark.read.parquet(current_path) if current_path else None
+    return write_table(upsert_latest(current, batch), out_path)

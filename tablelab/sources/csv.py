@@ -33,6 +33,8 @@ def read_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if null_token is not None:
         reader = reader.option("nullValue", null_token)
@@ -40,11 +42,23 @@ def read_csv(
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True).option("preferDate", True)
-        if cast_to is not None and any(
-            isinstance(f.dataType, T.TimestampNTZType) for f in cast_to.fields
-        ):
-            reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-    df = reader.csv(path)
+    wants_ntz = schema is None and cast_to is not None and any(isinstance(f.dataType, T.TimestampNTZType) for f in cast_to.fields)
+    if wants_ntz:
+        # Infer wall-clock timestamps as TIMESTAMP_NTZ: parsing them in a
+        # session time zone could shift times that fall in a DST gap.  The
+        # inference pass runs inside ``csv()``, so the setting is only needed
+        # around that call.
+        previous = spark.conf.get("spark.sql.timestampType", None)
+        spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
+        try:
+            df = reader.csv(path)
+        finally:
+            if previous is None:
+                spark.conf.unset("spark.sql.timestampType")
+            else:
+                spark.conf.set("spark.sql.timestampType", previous)
+    else:
+        df = reader.csv(path)
     if schema is None and cast_to is not None:
         df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in cast_to.fields])
     return df
