@@ -81,3 +81,42 @@ def min_frequency(df: DataFrame, key: str, n: int) -> DataFrame:
     """
     keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n).select(key)
     return df.join(keys, key, "left_semi")
+
+
+def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows whose ``col`` contains a match of ``pattern`` (unanchored); null drops."""
+    return df.where(F.col(col).rlike(pattern))
+
+
+def pivot_wide(df: DataFrame, keys: list[str], column: str, value: str, values: list) -> DataFrame:
+    """Long to wide with explicit pivot ``values``: absent cells are null, a duplicate cell is an error.
+
+    The pivot is one aggregation keyed by ``keys``; each cell carries its
+    row count, and ``raise_error`` fires when a cell holds two rows.
+    """
+    wide = df.groupBy(*keys).pivot(column, values).agg(F.first(value).alias("v"), F.count(F.lit(1)).alias("c"))
+    cells = []
+    for v in values:
+        name = str(v)
+        cells.append(
+            F.when(F.col(f"`{name}_c`") > 1, F.raise_error(F.lit(f"duplicate cell for {column} = {name}")).cast(df.schema[value].dataType))
+            .otherwise(F.col(f"`{name}_v`")).alias(name)
+        )
+    return wide.select(*keys, *cells)
+
+
+def struct_project(df: DataFrame, col: str, fields: list[str], out: str | None = None) -> DataFrame:
+    """Keep chosen fields of a struct column, in the given order."""
+    return df.withColumn(out or col, F.struct(*[F.col(col)[f].alias(f) for f in fields]))
+
+
+def bool_to_int(col: str | Column, offset: int = 0) -> Column:
+    """Booleans as 0/1 (plus ``offset``); null stays null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast("long") + F.lit(offset)
+
+
+def count_distinct_with_null(df: DataFrame, col: str) -> DataFrame:
+    """Exact number of levels of ``col``; a null counts as one level."""
+    has_null = F.coalesce(F.max(F.col(col).isNull().cast("long")), F.lit(0))
+    return df.agg((F.count_distinct(col) + has_null).alias("levels"))
