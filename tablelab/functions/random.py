@@ -28,6 +28,15 @@ def normal(seed: int, stream: str, *keys: Column) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
+def normal_pair(seed: int, stream: str, *keys: Column) -> tuple[Column, Column]:
+    """Two independent standard normals from one Box-Muller pair (cosine and sine)."""
+    u1 = uniform(seed, stream + ":a", *keys)
+    u2 = uniform(seed, stream + ":b", *keys)
+    r = F.sqrt(F.lit(-2.0) * F.log(u1))
+    angle = F.lit(2.0 * math.pi) * u2
+    return r * F.cos(angle), r * F.sin(angle)
+
+
 def inverse_gamma_3_2(seed: int, stream: str, *keys: Column) -> Column:
     """InverseGamma(shape 3, scale 2): 2 / Gamma(3, 1), the gamma being a sum
     of three unit exponentials."""

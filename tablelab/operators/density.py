@@ -12,10 +12,11 @@ the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.stats import normal_pdf
+from tablelab.session import spread
 
 GRID_POINTS = 256
 
@@ -34,8 +35,8 @@ def bandwidth_stats(values: DataFrame, group: list[str], value: str, approx_quan
         q.cast("array<double>").alias("_q"),
     )
     iqr = F.col("_q")[1] - F.col("_q")[0]
-    spread = F.when(F.least(F.col("sd"), iqr / 1.34) > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
-    h = F.lit(0.9) * spread * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    scale = F.when(F.least(F.col("sd"), iqr / 1.34) > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
+    h = F.lit(0.9) * scale * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     return (
         g.where((F.col("n") >= 2) & (F.col("sd") > 0))
         .withColumn("h", h)
@@ -56,6 +57,7 @@ def _curve(weighted: DataFrame, stats: DataFrame, group: list[str]) -> DataFrame
     g = grid(stats, group)
     # The grid holds groups x 256 rows; it is broadcast so that a hot group's
     # values are never funnelled through one join task.
+    weighted = spread(weighted)
     joined = weighted.join(F.broadcast(g), group) if group else weighted.crossJoin(F.broadcast(g))
     k = F.col("_w") * normal_pdf((F.col("x") - F.col("_v")) / F.col("h"))
     dens = joined.groupBy(*group, "point").agg(
@@ -89,3 +91,48 @@ def binned_kernel_density(values: DataFrame, value: str, group: list[str] | None
     ).withColumn("_b", b)
     weighted = binned.groupBy(*group, "_b").agg(F.avg(value).alias("_v"), F.count(F.lit(1)).cast("double").alias("_w"))
     return _curve(weighted.drop("_b"), stats, group)
+
+
+def histogram_kernel_density(values: DataFrame, value: str, group: list[str], lo: float = -50.0, hi: float = 50.0, bins: int = 16384) -> DataFrame:
+    """Kernel density of many values from one pass: a fine fixed-width histogram.
+
+    Each value falls in one of ``bins`` bins over [lo, hi] (values outside
+    are clamped into the end bins); per (group, bin) the pass keeps the count,
+    sum, sum of squares, minimum and maximum, all partial aggregates.  The
+    group's exact count, mean, sd, minimum and maximum follow from the bins,
+    the quartiles are interpolated inside their bins, and each bin enters the
+    kernel sum at the mean of its values.  Suited to tens of millions of
+    simulated values, where a second pass or an exact quantile would dominate.
+    """
+    width = (hi - lo) / bins
+    v = F.col(value)
+    b = F.greatest(F.lit(0), F.least(F.lit(bins - 1), F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")))
+    hist = values.where(v.isNotNull()).groupBy(*group, b.alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_s"), F.sum(v * v).alias("_ss"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
+    )
+    per_group = Window.partitionBy(*group)
+    cum = hist.withColumn("_cum", F.sum("_c").over(per_group.orderBy("_b"))).withColumn("_n", F.sum("_c").over(per_group))
+
+    def quantile(p: float) -> Column:
+        # Position p * (n - 1) from 0; interpolate linearly inside the bin holding it.
+        target = F.lit(p) * (F.col("_n") - 1)
+        inside = (F.col("_cum") - F.col("_c") <= target) & (target < F.col("_cum"))
+        frac = (target - (F.col("_cum") - F.col("_c")) + 0.5) / F.col("_c")
+        return F.max(F.when(inside, F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.least(F.lit(1.0), frac)))
+
+    g = cum.groupBy(*group).agg(
+        F.sum("_c").alias("n"), F.sum("_s").alias("_sum"), F.sum("_ss").alias("_sumsq"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"),
+        quantile(0.25).alias("_q25"), quantile(0.75).alias("_q75"),
+    )
+    sd = F.sqrt(F.greatest(F.lit(0.0), (F.col("_sumsq") - F.col("_sum") * F.col("_sum") / F.col("n")) / (F.col("n") - 1)))
+    g = g.withColumn("sd", sd)
+    iqr = F.col("_q75") - F.col("_q25")
+    scale = F.when(F.least(F.col("sd"), iqr / 1.34) > 0, F.least(F.col("sd"), iqr / 1.34)).otherwise(F.col("sd"))
+    stats = (
+        g.where((F.col("n") >= 2) & (F.col("sd") > 0))
+        .withColumn("h", F.lit(0.9) * scale * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+        .withColumn("x0", F.col("lo") - 3 * F.col("h"))
+        .withColumn("step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / F.lit(GRID_POINTS - 1))
+    )
+    weighted = hist.select(*group, (F.col("_s") / F.col("_c")).alias("_v"), F.col("_c").cast("double").alias("_w"))
+    return _curve(weighted, stats, group)

@@ -1,9 +1,8 @@
 """Principal components.
 
-The covariance is accumulated on Spark with ``covar_samp`` (a stable,
-partial-then-final aggregate); only the d x d matrix and the d means reach
-the driver, where the symmetric eigen-decomposition runs.  Scores and
-reconstructions are narrow projections with the loadings as literals.
+The covariance is accumulated on the executors (MLlib's tree aggregate of
+Gramians); only the d x d result and the d means reach the driver.  Scores
+and reconstructions are narrow projections with the loadings as literals.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,39 +40,31 @@ class PcaModel:
         return spark.createDataFrame(rows, schema)
 
 
-def covariance(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
-    """Means, sample covariance (divisor n - 1) and row count in one pass."""
-    d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(f"`{c}`")).alias(f"m{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    aggs += [F.covar_samp(F.col(f"`{cols[i]}`"), F.col(f"`{cols[j]}`")).alias(f"c{i}_{j}") for i, j in pairs]
-    row = df.agg(*aggs).collect()[0]
-    mean = np.array([row[f"m{i}"] for i in range(d)], dtype=float)
-    cov = np.zeros((d, d))
-    for i, j in pairs:
-        v = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = np.nan if v is None else v
-    return mean, cov, int(row["n"])
-
-
 def fit_pca(df: DataFrame, cols: list[str], max_k: int = 8, variance_ratio: float = 0.99) -> PcaModel:
     """Fewest components whose variances reach ``variance_ratio`` of the total, at most ``max_k``.
 
-    Each loading vector has unit length and its largest-magnitude entry positive.
+    The columns are assembled into vectors; ``Summarizer`` gives the means and
+    sample variances and MLlib's PCA accumulates the covariance (a JVM-side
+    tree aggregate of d x d Gramians) and decomposes it.  Each loading vector
+    has unit length and its largest-magnitude entry positive.  Rows must hold
+    no null or NaN.
     """
-    mean, cov, n = covariance(df, cols)
-    if n < 2 or not np.all(np.isfinite(cov)):
-        raise ValueError("PCA needs at least two complete rows without NaN")
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1]
-    vals = np.clip(vals[order], 0.0, None)
-    vecs = vecs[:, order].T
+    d = len(cols)
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_f", handleInvalid="error").transform(df).select("_f")
+    summ = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_f")).alias("s")).collect()[0]["s"]
+    if summ is None or summ["count"] < 2:
+        raise ValueError("PCA needs at least two complete rows")
+    mean = np.asarray(summ["mean"].toArray(), dtype=float)
+    total = float(np.sum(summ["variance"].toArray()))
+    if not np.isfinite(total) or not np.all(np.isfinite(mean)):
+        raise ValueError("PCA input holds NaN")
+    fitted = PCA(k=d, inputCol="_f").fit(vec)
+    vecs = np.asarray(fitted.pc.toArray(), dtype=float).T.copy()
+    vals = np.clip(np.asarray(fitted.explainedVariance.toArray(), dtype=float) * total, 0.0, None)
     for i in range(len(vecs)):
         j = int(np.argmax(np.abs(vecs[i])))
         if vecs[i, j] < 0:
             vecs[i] = -vecs[i]
-    total = float(vals.sum())
     cum = np.cumsum(vals) / total
     k = int(np.searchsorted(cum, variance_ratio - 1e-12) + 1)
     k = max(1, min(k, max_k, len(vals)))

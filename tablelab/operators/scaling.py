@@ -23,7 +23,7 @@ def standardize(df: DataFrame, col: str | Column, out: str, sign: int = 1, stats
 
 
 def fit_moments(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
-    """Mean and sample sd of each column, in one aggregate pass."""
+    """Mean and sample sd of each column (nulls skipped), in one aggregate pass."""
     aggs = []
     for c in cols:
         aggs += [F.avg(F.col(f"`{c}`")).alias(f"m_{c}"), F.stddev_samp(F.col(f"`{c}`")).alias(f"s_{c}")]

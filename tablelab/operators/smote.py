@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.random import uniform
 from tablelab.operators.numbering import number_rows
+from tablelab.session import spread
 
 
 def smote_with_parents(df: DataFrame, label: str, id_col: str, features: list[str], classes: list[str], n: int = 1000, k: int = 5, seed: int = 1) -> DataFrame:
@@ -45,7 +46,7 @@ def smote_with_parents(df: DataFrame, label: str, id_col: str, features: list[st
     candidates = rows.withColumn("_r", F.row_number().over(per_vector)).where(F.col("_r") <= k + 1).drop("_r")
     dist = F.aggregate(F.zip_with("x", "_x", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
     pairs = (
-        F.broadcast(base).join(candidates, "_c")
+        F.broadcast(base).join(spread(candidates), "_c")
         .where(F.col("_id") != F.col("x_id"))
         .withColumn("_d", dist)
     )

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.random import inverse_gamma_3_2, normal
+from tablelab.functions.random import inverse_gamma_3_2, normal, normal_pair
 from tablelab.operators import effects as ef
-from tablelab.operators.density import binned_kernel_density
+from tablelab.operators.density import histogram_kernel_density
 from tablelab.plans.sauces import sauce_word_features
+from tablelab.session import spread
 from tablelab.sources.tables import read_table
 
 
@@ -99,20 +100,32 @@ def hierarchical_posterior_draws_query(spark: SparkSession, root: str, chains: i
 def prior_predictions(rows: DataFrame, draws: int, seed: int) -> DataFrame:
     """(model, y') for every word row and prior draw of both models.
 
-    The draw table is ``spark.range(draws)`` broadcast onto the rows; every
-    random quantity is a hash of (seed, stream, draw, keys), so a word's
-    effect is shared by its rows within a draw and the fan-out is pipelined
-    straight into the aggregate that follows.
+    Draw-level parameters (both variances, mu, and each group's tau, z and
+    alpha) are computed once in the draw table, whose size is draws x groups;
+    it is broadcast onto the rows.  Per (row, draw) only the word effect and
+    the noise are drawn, both models sharing one Box-Muller pair each.  A
+    word's effect is a hash of (draw, word), so its rows share it within a
+    draw; the fan-out is pipelined straight into the aggregate that follows.
     """
     spark = rows.sparkSession
-    dr = spark.range(1, draws + 1).withColumnRenamed("id", "draw")
-    j = rows.select("word_code", "group_code", "scoville").crossJoin(F.broadcast(dr))
-    draw, wc, gc, sc = F.col("draw"), F.col("word_code"), F.col("group_code"), F.col("scoville")
-    s2_simple = inverse_gamma_3_2(seed, "prior:simple:sigma2", draw)
-    y_simple = normal(seed, "prior:simple:beta", draw, wc) + F.sqrt(s2_simple) * normal(seed, "prior:simple:noise", draw, wc, sc)
-    s2_h = inverse_gamma_3_2(seed, "prior:h:sigma2", draw)
-    alpha = normal(seed, "prior:h:mu", draw) + inverse_gamma_3_2(seed, "prior:h:tau", draw, gc) * normal(seed, "prior:h:z", draw, gc)
-    y_h = alpha + normal(seed, "prior:h:beta", draw, wc) + F.sqrt(s2_h) * normal(seed, "prior:h:noise", draw, wc, sc)
+    draw = F.col("draw")
+    dr = spark.range(1, draws + 1).withColumnRenamed("id", "draw").select(
+        "draw",
+        inverse_gamma_3_2(seed, "prior:simple:sigma2", draw).alias("_s2s"),
+        inverse_gamma_3_2(seed, "prior:h:sigma2", draw).alias("_s2h"),
+        normal(seed, "prior:h:mu", draw).alias("_mu"),
+    )
+    groups = rows.select("group_code").distinct()
+    gc = F.col("group_code")
+    dg = dr.crossJoin(groups).withColumn(
+        "_alpha", F.col("_mu") + inverse_gamma_3_2(seed, "prior:h:tau", draw, gc) * normal(seed, "prior:h:z", draw, gc)
+    ).drop("_mu")
+    j = spread(rows.select("word_code", "group_code", "scoville")).join(F.broadcast(dg), "group_code")
+    wc, sc = F.col("word_code"), F.col("scoville")
+    beta_s, beta_h = normal_pair(seed, "prior:beta", draw, wc)
+    noise_s, noise_h = normal_pair(seed, "prior:noise", draw, wc, sc)
+    y_simple = beta_s + F.sqrt(F.col("_s2s")) * noise_s
+    y_h = F.col("_alpha") + beta_h + F.sqrt(F.col("_s2h")) * noise_h
     both = F.explode(F.array(
         F.struct(F.lit("simple").alias("model"), y_simple.alias("y")),
         F.struct(F.lit("hierarchical").alias("model"), y_h.alias("y")),
@@ -124,7 +137,7 @@ def prior_predictive_check_query(spark: SparkSession, root: str, draws: int = 10
     """Per model: n = rows x draws, mean, sd and 5 % / 95 % quantiles of prior predictions."""
     rows = heat_data(spark, root).rows
     p = prior_predictions(rows, draws, seed)
-    q = F.percentile_approx("y", [0.05, 0.95], 10000)
+    q = F.percentile_approx("y", [0.05, 0.95], 2000)
     return p.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("sd"), q.alias("_q")
     ).select("model", "n", "mean", "sd", F.col("_q")[0].alias("q05"), F.col("_q")[1].alias("q95"))
@@ -151,17 +164,26 @@ def posterior_predictions(spark: SparkSession, d: HeatData, draws: int, replicat
     dr = spark.createDataFrame(wide, "draw long, group_code long, _v double, _alpha_own double, _alphas array<double>")
     stats = d.stats.select("word", "n", "ybar")
     rows = d.rows.select("word", "word_code", "group_code", "scoville").join(stats, "word", "left")
-    j = rows.join(F.broadcast(dr), "group_code")
+    j = spread(rows).join(F.broadcast(dr), "group_code")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("double")
     u = n / (n + F.col("_v"))
     beta = u * (F.coalesce(F.col("ybar"), F.lit(0.0)) - F.col("_alpha_own")) + F.sqrt(F.lit(1.0) - u) * normal(seed, "post:beta", F.col("draw"), F.col("word_code"))
-    j = j.withColumn("_beta", beta).withColumn("_sc", F.explode(F.arrays_zip(F.array(*[F.lit(c).cast("long") for c in codes]).alias("scenario"), F.col("_alphas").alias("alpha"))))
+    j = j.withColumn("_beta", beta)
     if replicates > 1:
         j = j.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     else:
-        j = j.withColumn("replicate", F.lit(1))
-    noise = F.sqrt(F.col("_v")) * normal(seed, "post:noise", F.col("_sc.scenario"), F.col("draw"), F.col("replicate"), F.col("word_code"), F.col("scoville"))
-    return j.select(F.col("_sc.scenario").alias("scenario"), (F.col("_sc.alpha") + F.col("_beta") + noise).alias("y"))
+        j = j.withColumn("replicate", F.lit(1).cast("long"))
+    # One Box-Muller pair gives the noise of two scenarios.
+    noise = []
+    for i in range(0, len(codes), 2):
+        a, b = normal_pair(seed, "post:noise", F.lit(i), F.col("draw"), F.col("replicate"), F.col("word_code"), F.col("scoville"))
+        noise += [a, b]
+    sd = F.sqrt(F.col("_v"))
+    preds = F.array(*[
+        F.struct(F.lit(c).cast("long").alias("scenario"), (F.col("_alphas")[i] + F.col("_beta") + sd * noise[i]).alias("y"))
+        for i, c in enumerate(codes)
+    ])
+    return j.select(F.explode(preds).alias("_p")).select("_p.scenario", "_p.y")
 
 
 def posterior_predictive_check_query(spark: SparkSession, root: str, draws: int = 1500, replicates: int = 1, seed: int = 1) -> DataFrame:
@@ -174,4 +196,4 @@ def posterior_predictive_density_query(spark: SparkSession, root: str, draws: in
     """Binned kernel density of posterior predictions per forced group."""
     d = heat_data(spark, root)
     p = posterior_predictions(spark, d, draws, 1, seed)
-    return binned_kernel_density(p, "y", ["scenario"], approx_quantiles=True).select("scenario", "point", "x", "density")
+    return histogram_kernel_density(p, "y", ["scenario"]).select("scenario", "point", "x", "density")

@@ -37,3 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint folder for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's task slots before a CPU-heavy fan-out.
+
+    Small driving tables (a few thousand word rows, a density's distinct
+    values) often arrive in one partition; a fan-out over draws or grid
+    points would then run in a single task.  An explicit partition count is
+    kept by adaptive execution, so the work is split over all slots.
+    """
+    spark = df.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    return df.repartition(slots)
