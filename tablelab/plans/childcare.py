@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.logistic import fit_ridge_logistic
@@ -346,3 +346,25 @@ def childcare_pca_scores_query(spark: SparkSession, root: str, max_k: int = 8, v
         .join(test_scores.withColumnRenamed("score", "test_score"), ["position", "component"], "left")
         .select("position", "state_name", "county", "winner", "part", "component", "test_score", "s")
     )
+
+
+def childcare_price_trend_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and year: the median centre-based infant price and its change from the state's previous year with a price.
+
+    The window is partitioned by state, so each task holds one state's
+    handful of years.
+    """
+    med = childcare_state_price_medians_query(spark, root).where(F.col("median_price").isNotNull())
+    w = Window.partitionBy("state_name").orderBy("study_year")
+    return med.select(
+        "state_name", "study_year", "median_price",
+        (F.col("median_price") - F.lag("median_price").over(w)).alias("change"),
+    )
+
+
+CHILDCARE_PRICE_TREND_SQL = f"""
+WITH m AS ({CHILDCARE_STATE_PRICE_MEDIANS_SQL})
+SELECT state_name, study_year, median_price,
+       median_price - lag(median_price) OVER (PARTITION BY state_name ORDER BY study_year) AS change
+FROM m WHERE median_price IS NOT NULL
+"""

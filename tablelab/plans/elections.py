@@ -23,9 +23,11 @@ def two_party_lines(elections: DataFrame) -> DataFrame:
     return elections.where((p.contains("DEM") | p.contains("REP")) & F.col("county").isNotNull())
 
 
-def county_party_votes(elections: DataFrame) -> DataFrame:
-    """Vote total per (county, exact party); any missing count makes the total null."""
-    return two_party_lines(elections).groupBy("county", "party").agg(strict_sum("votes").alias("sum_votes"))
+def county_party_votes(elections: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """Vote total per (county, exact party); any missing count makes the total null
+    unless ``skip_nulls`` sums the known counts only."""
+    total = F.sum("votes") if skip_nulls else strict_sum("votes")
+    return two_party_lines(elections).groupBy("county", "party").agg(total.alias("sum_votes"))
 
 
 def county_party_votes_query(spark: SparkSession, root: str) -> DataFrame:

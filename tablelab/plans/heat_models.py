@@ -97,7 +97,14 @@ def hierarchical_posterior_draws_query(spark: SparkSession, root: str, chains: i
 # --------------------------------------------------------------------------
 # Predictive checks.
 
-def prior_predictions(rows: DataFrame, draws: int, seed: int) -> DataFrame:
+def _noise_sd(variance: F.Column, noise_scale: str) -> F.Column:
+    """Noise sd from a drawn variance: its square root, or (``"variance"``) the variance itself."""
+    if noise_scale not in ("sd", "variance"):
+        raise ValueError("noise_scale is 'sd' or 'variance'")
+    return F.sqrt(variance) if noise_scale == "sd" else variance
+
+
+def prior_predictions(rows: DataFrame, draws: int, seed: int, noise_scale: str = "sd") -> DataFrame:
     """(model, y') for every word row and prior draw of both models.
 
     Draw-level parameters (both variances, mu, and each group's tau, z and
@@ -124,8 +131,8 @@ def prior_predictions(rows: DataFrame, draws: int, seed: int) -> DataFrame:
     wc, sc = F.col("word_code"), F.col("scoville")
     beta_s, beta_h = normal_pair(seed, "prior:beta", draw, wc)
     noise_s, noise_h = normal_pair(seed, "prior:noise", draw, wc, sc)
-    y_simple = beta_s + F.sqrt(F.col("_s2s")) * noise_s
-    y_h = F.col("_alpha") + beta_h + F.sqrt(F.col("_s2h")) * noise_h
+    y_simple = beta_s + _noise_sd(F.col("_s2s"), noise_scale) * noise_s
+    y_h = F.col("_alpha") + beta_h + _noise_sd(F.col("_s2h"), noise_scale) * noise_h
     both = F.explode(F.array(
         F.struct(F.lit("simple").alias("model"), y_simple.alias("y")),
         F.struct(F.lit("hierarchical").alias("model"), y_h.alias("y")),
@@ -133,17 +140,21 @@ def prior_predictions(rows: DataFrame, draws: int, seed: int) -> DataFrame:
     return j.select(both.alias("p")).select("p.*")
 
 
-def prior_predictive_check_query(spark: SparkSession, root: str, draws: int = 1000, seed: int = 1) -> DataFrame:
-    """Per model: n = rows x draws, mean, sd and 5 % / 95 % quantiles of prior predictions."""
+def prior_predictive_check_query(spark: SparkSession, root: str, draws: int = 1000, seed: int = 1, noise_scale: str = "sd") -> DataFrame:
+    """Per model: n = rows x draws, mean, sd and 5 % / 95 % quantiles of prior predictions.
+
+    ``noise_scale="variance"`` uses the drawn variance itself as the noise sd
+    (a reading some model code makes by mistake); the default is its root.
+    """
     rows = heat_data(spark, root).rows
-    p = prior_predictions(rows, draws, seed)
+    p = prior_predictions(rows, draws, seed, noise_scale)
     q = F.percentile_approx("y", [0.05, 0.95], 2000)
     return p.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("sd"), q.alias("_q")
     ).select("model", "n", "mean", "sd", F.col("_q")[0].alias("q05"), F.col("_q")[1].alias("q95"))
 
 
-def posterior_predictions(spark: SparkSession, d: HeatData, draws: int, replicates: int, seed: int) -> DataFrame:
+def posterior_predictions(spark: SparkSession, d: HeatData, draws: int, replicates: int, seed: int, noise_scale: str = "sd") -> DataFrame:
     """(scenario, y') for every word row, posterior draw, replicate and forced group.
 
     Draw-level parameters (sigma2 and each group's alpha) come from the grid
@@ -178,7 +189,7 @@ def posterior_predictions(spark: SparkSession, d: HeatData, draws: int, replicat
     for i in range(0, len(codes), 2):
         a, b = normal_pair(seed, "post:noise", F.lit(i), F.col("draw"), F.col("replicate"), F.col("word_code"), F.col("scoville"))
         noise += [a, b]
-    sd = F.sqrt(F.col("_v"))
+    sd = _noise_sd(F.col("_v"), noise_scale)
     preds = F.array(*[
         F.struct(F.lit(c).cast("long").alias("scenario"), (F.col("_alphas")[i] + F.col("_beta") + sd * noise[i]).alias("y"))
         for i, c in enumerate(codes)
@@ -186,9 +197,10 @@ def posterior_predictions(spark: SparkSession, d: HeatData, draws: int, replicat
     return j.select(F.explode(preds).alias("_p")).select("_p.scenario", "_p.y")
 
 
-def posterior_predictive_check_query(spark: SparkSession, root: str, draws: int = 1500, replicates: int = 1, seed: int = 1) -> DataFrame:
+def posterior_predictive_check_query(spark: SparkSession, root: str, draws: int = 1500, replicates: int = 1, seed: int = 1, noise_scale: str = "sd") -> DataFrame:
+    """Per forced group: n = rows x draws x replicates, mean and sd of posterior predictions."""
     d = heat_data(spark, root)
-    p = posterior_predictions(spark, d, draws, replicates, seed)
+    p = posterior_predictions(spark, d, draws, replicates, seed, noise_scale)
     return p.groupBy("scenario").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("sd"))
 
 

@@ -228,8 +228,7 @@ def write_partitioned_by_year(surveys: DataFrame, path: str, years: list[int] |
     files, while a large year is still spread over many tasks.
     """
     rows = surveys if years is None else surveys.where(F.col("year").isin(list(years)))
-    n = max(1, int(surveys.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    rows = rows.repartitionByRange(n, "year", "record_id").distinct()
+    rows = rows.repartitionByRange("year", "record_id").distinct()
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -346,3 +345,22 @@ def upsert_into(spark: SparkSession, current_path: str | None, batch: DataFrame,
     """
     current = spark.read.parquet(current_path) if current_path else None
     return write_table(upsert_latest(current, batch), out_path)
+
+
+def survey_sex_code_variants_query(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sex codes with their row counts, an upper-cased trimmed form and whether that form is M or F.
+
+    The report shows how much of the table a cleaning rule would recover
+    (``f``, ``F `` -> F) and what stays unknown (``NA``, other letters, null).
+    """
+    s = read_table(spark, root, "surveys")
+    norm = F.upper(F.trim(F.col("sex")))
+    return s.groupBy("sex").agg(F.count(F.lit(1)).alias("rows")).select(
+        "sex", "rows", F.upper(F.trim(F.col("sex"))).alias("normalised"), norm.isin("M", "F").alias("standard")
+    )
+
+
+SURVEY_SEX_CODE_VARIANTS_SQL = """
+SELECT sex, count(*) AS rows, upper(trim(sex)) AS normalised, upper(trim(sex)) IN ('M', 'F') AS standard
+FROM surveys GROUP BY sex
+"""

@@ -102,3 +102,27 @@ def tornado_width_quantiles_approx_query(spark: SparkSession, root: str, accurac
     return t.groupBy("mag").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "mag", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"), F.col("_q")[2].alias("q99")
     )
+
+
+def tornado_decade_severity_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per decade: storms, storms of known magnitude, severe (4+) storms and their share of the known ones.
+
+    Unknown magnitudes are counted apart rather than treated as weak, since
+    they become more common in later years.
+    """
+    t = read_table(spark, root, "tornados").where(F.col("yr").isNotNull())
+    decade = (F.floor(F.col("yr") / 10) * 10).cast("long")
+    agg = t.groupBy(decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("storms"),
+        F.count("mag").alias("known_mag"),
+        F.count(F.when(F.col("mag") >= 4, 1)).alias("severe"),
+    )
+    return agg.withColumn("severe_share", F.try_divide(F.col("severe").cast("double"), F.col("known_mag").cast("double")))
+
+
+TORNADO_DECADE_SEVERITY_SQL = """
+SELECT CAST(floor(yr / 10) * 10 AS BIGINT) AS decade, count(*) AS storms, count(mag) AS known_mag,
+       count(*) FILTER (WHERE mag >= 4) AS severe,
+       CASE WHEN count(mag) > 0 THEN (count(*) FILTER (WHERE mag >= 4)) / count(mag) END AS severe_share
+FROM tornados WHERE yr IS NOT NULL GROUP BY 1
+"""

@@ -54,3 +54,14 @@ def test_approx_distinct_ids_within_error(spark, sf001):
         e = exact[r["hectare"]]
         assert r["rows"] == rows[r["hectare"]]
         assert abs(r["approx_ids"] - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_added_reports_match_sql(spark, data_dir):
+    from tablelab.plans import childcare as cc
+    from tablelab.plans import surveys as sv
+
+    for folder in ("sf0.01", "odd"):
+        root = f"{data_dir}/{folder}"
+        check_against_sql(tn.tornado_decade_severity_query(spark, root), tn.TORNADO_DECADE_SEVERITY_SQL, root)
+        check_against_sql(sv.survey_sex_code_variants_query(spark, root), sv.SURVEY_SEX_CODE_VARIANTS_SQL, root)
+        check_against_sql(cc.childcare_price_trend_query(spark, root), cc.CHILDCARE_PRICE_TREND_SQL, root)
