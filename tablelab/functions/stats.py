@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +51,25 @@ def normal_quantile(p: Column) -> Column:
     tail = F.when(r <= F.lit(5.0), mid).otherwise(far)
     tail = F.when(q < 0, -tail).otherwise(tail)
     return F.when(F.abs(q) <= F.lit(0.425), central).otherwise(tail)
+
+
+def _poly_np(coefs: list[float], x: np.ndarray) -> np.ndarray:
+    acc = np.full_like(x, coefs[-1])
+    for c in reversed(coefs[:-1]):
+        acc = acc * x + c
+    return acc
+
+
+def normal_quantile_array(p: np.ndarray) -> np.ndarray:
+    """The same AS 241 inverse normal CDF on a NumPy array, for per-group pandas steps."""
+    p = np.asarray(p, dtype=float)
+    q = p - 0.5
+    out = np.empty_like(p)
+    central = np.abs(q) <= 0.425
+    r = 0.180625 - q[central] ** 2
+    out[central] = q[central] * _poly_np(_A, r) / _poly_np(_B, r)
+    t = ~central
+    r = np.sqrt(-np.log(np.minimum(p[t], 1.0 - p[t])))
+    tail = np.where(r <= 5.0, _poly_np(_C, r - 1.6) / _poly_np(_D, r - 1.6), _poly_np(_E, r - 5.0) / _poly_np(_F, r - 5.0))
+    out[t] = np.where(q[t] < 0, -tail, tail)
+    return out

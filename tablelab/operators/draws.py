@@ -5,9 +5,8 @@ by iteration.  A null level (a scalar parameter) is a level of its own, so
 keys use null-safe comparisons.  Summaries, rolling windows and
 autocorrelations are window functions and aggregates partitioned by series
 or chain.  The convergence statistics need Geyer's sequential truncation of
-the autocorrelation sum, so after Spark has cut, split and rank-normalised
-the chains, each series' few thousand values go through one vectorised
-pandas step.
+the autocorrelation sum, so each series' few thousand values go through one
+vectorised pandas step after a single shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelab.functions.stats import normal_quantile
+from tablelab.functions.stats import normal_quantile_array
 from tablelab.operators.numbering import number_rows
 
 SERIES = ["model", "parameter", "level"]
@@ -147,36 +146,27 @@ def effect_ranking(draws: DataFrame, levels: DataFrame, model: str = "hierarchic
 # --------------------------------------------------------------------------
 # Convergence (Vehtari, Gelman, Simpson, Carpenter and Buerkner, 2021).
 
-def split_chains(draws: DataFrame) -> DataFrame:
-    """Cut each series' chains to the shortest, split each in halves (dropping a middle draw).
+def _average_ranks(x: np.ndarray) -> np.ndarray:
+    """1-based ranks, ties sharing the mean of their ranks."""
+    _, inverse, counts = np.unique(x, return_inverse=True, return_counts=True)
+    last = np.cumsum(counts)
+    return ((last - counts + 1 + last) / 2.0)[inverse]
+
+
+def _z_scale(x: np.ndarray) -> np.ndarray:
+    """Rank-normalise with the fractional offset 3/8."""
+    flat = x.ravel()
+    return normal_quantile_array((_average_ranks(flat) - 0.375) / (flat.size + 0.25)).reshape(x.shape)
 
-    Adds ``half_chain`` and ``pos`` (1-based position inside the half chain)
-    and the rank-normalised value ``zb``, the rank-normalised folded value
-    ``zf`` and the 5 %/95 % indicators, all computed over the split draws.
-    """
-    per_chain = Window.partitionBy(*SERIES, "chain")
-    in_chain = per_chain.orderBy("iteration")
-    series = Window.partitionBy(*SERIES)
-    x = draws.select(*SERIES, "chain", "value", F.row_number().over(in_chain).alias("p"), F.count(F.lit(1)).over(per_chain).alias("_len"))
-    x = x.withColumn("L", F.min("_len").over(series)).where(F.col("p") <= F.col("L"))
-    half = (F.col("L") / 2).cast("long")
-    x = x.withColumn("_half", half)
-    x = x.where((F.col("p") <= F.col("_half")) | (F.col("p") > F.col("L") - F.col("_half")))
-    x = x.withColumn("half_chain", F.col("chain") * 2 + F.when(F.col("p") <= F.col("_half"), 0).otherwise(1))
-    x = x.withColumn("pos", F.when(F.col("p") <= F.col("_half"), F.col("p")).otherwise(F.col("p") - (F.col("L") - F.col("_half"))))
-    x = x.where(F.col("_half") >= 2)
-    stats = x.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("_S"), F.percentile("value", [0.05, 0.5, 0.95]).alias("_q"), F.stddev_samp("value").alias("_sd")
-    )
-    x = x.join(stats, [x[c].eqNullSafe(stats[c]) for c in SERIES]).drop(*[stats[c] for c in SERIES])
-    x = x.withColumn("folded", F.abs(F.col("value") - F.col("_q")[1]))
-    x = x.withColumn("i05", (F.col("value") <= F.col("_q")[0]).cast("double")).withColumn("i95", (F.col("value") <= F.col("_q")[2]).cast("double"))
-    for src, dst in (("value", "zb"), ("folded", "zf")):
-        lo = F.rank().over(series.orderBy(src))
-        ties = F.count(F.lit(1)).over(Window.partitionBy(*SERIES, src))
-        avg_rank = lo + (ties - 1) / 2.0
-        x = x.withColumn(dst, normal_quantile((avg_rank - 0.375) / (F.col("_S") + 0.25)))
-    return x.select(*SERIES, "half_chain", "pos", "value", "zb", "zf", "i05", "i95", "_sd")
+
+def _split(pdf: pd.DataFrame) -> np.ndarray | None:
+    """Chains (cut to the shortest) split into halves, a middle draw dropped; shape (2 * chains, half)."""
+    chains = [g.sort_values("iteration")["value"].to_numpy(dtype=float) for _, g in pdf.groupby("chain", sort=True)]
+    length = min(len(c) for c in chains)
+    half = length // 2
+    if half < 2:
+        return None
+    return np.stack([part for c in chains for part in (c[:half], c[length - half : length])])
 
 
 def _autocov(x: np.ndarray) -> np.ndarray:
@@ -229,32 +219,33 @@ def _ess(x: np.ndarray) -> float:
 
 
 def _convergence_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = {c: pdf[c].iloc[0] for c in SERIES}
-    pdf = pdf.sort_values(["half_chain", "pos"])
-    m = pdf["half_chain"].nunique()
-    n = len(pdf) // m
-
-    def mat(c):
-        return pdf[c].to_numpy(dtype=float).reshape(m, n)
-
-    out = dict(key, rhat=None, ess_bulk=None, ess_tail=None, mcse_mean=None)
-    raw = mat("value")
-    if np.ptp(raw) > 0:
-        rhat = max(_rhat(mat("zb")), _rhat(mat("zf")))
+    out = {c: pdf[c].iloc[0] for c in SERIES}
+    out.update(rhat=None, ess_bulk=None, ess_tail=None, mcse_mean=None)
+    raw = _split(pdf)
+    if raw is not None and np.ptp(raw) > 0:
+        zb = _z_scale(raw)
+        zf = _z_scale(np.abs(raw - np.median(raw)))
+        rhat = max(_rhat(zb), _rhat(zf))
+        q05, q95 = np.quantile(raw, [0.05, 0.95])
+        tails = [t for t in (_ess((raw <= q05).astype(float)), _ess((raw <= q95).astype(float))) if np.isfinite(t)]
         ess_mean = _ess(raw)
-        tails = [_ess(mat(c)) for c in ("i05", "i95")]
-        tails = [t for t in tails if np.isfinite(t)]
         out.update(
             rhat=rhat if np.isfinite(rhat) else None,
-            ess_bulk=_ess(mat("zb")),
+            ess_bulk=_ess(zb),
             ess_tail=min(tails) if tails else None,
-            mcse_mean=float(pdf["_sd"].iloc[0] / np.sqrt(ess_mean)) if np.isfinite(ess_mean) else None,
+            mcse_mean=float(raw.std(ddof=1) / np.sqrt(ess_mean)) if np.isfinite(ess_mean) else None,
         )
     return pd.DataFrame([out])
 
 
 def convergence(draws: DataFrame) -> DataFrame:
-    """Per series: rank-normalised split R-hat, bulk and tail ESS, Monte Carlo sd of the mean."""
-    split = split_chains(draws)
+    """Per series: rank-normalised split R-hat, bulk and tail ESS, Monte Carlo sd of the mean.
+
+    One shuffle brings each series' draws together (chains x iterations
+    values, fixed by the sampler settings rather than by the data); a
+    vectorised pandas step cuts the chains to the shortest, splits them,
+    rank-normalises and applies Geyer's truncation.
+    """
+    rows = draws.select(*SERIES, "chain", "iteration", "value")
     schema = "model string, parameter string, level string, rhat double, ess_bulk double, ess_tail double, mcse_mean double"
-    return split.groupBy(*SERIES).applyInPandas(_convergence_group, schema)
+    return rows.groupBy(*SERIES).applyInPandas(_convergence_group, schema)

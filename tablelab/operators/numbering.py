@@ -60,9 +60,24 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "rn", part
     return numbered, total
 
 
+# Dictionaries up to this many values are numbered on the driver.
+SMALL_DICTIONARY = 100_000
+
+
 def sorted_levels(df: DataFrame, col: str, code: str = "code") -> tuple[DataFrame, int]:
-    """Distinct non-null values of ``col`` with gap-free 1-based codes in value order."""
+    """Distinct non-null values of ``col`` with gap-free 1-based codes in value order.
+
+    At most ``SMALL_DICTIONARY + 1`` values are fetched first; a dictionary
+    that small is sorted and numbered on the driver (Python's order of
+    numbers and of strings by code point equals Spark's binary order).  A
+    larger one is numbered on the cluster.
+    """
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    head = values.limit(SMALL_DICTIONARY + 1).collect()
+    if len(head) <= SMALL_DICTIONARY:
+        ordered = sorted(r[0] for r in head)
+        schema = T.StructType([values.schema[col], T.StructField(code, T.LongType(), False)])
+        return df.sparkSession.createDataFrame([(v, i + 1) for i, v in enumerate(ordered)], schema), len(ordered)
     return number_rows(values, [col], name=code)
 
 

@@ -44,3 +44,25 @@ def test_codes_keep_values_and_nulls(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("B",), ("a",)], "s string")
     got = sorted(map(tuple, attach_codes(df, "s", "code").collect()), key=str)
     assert got == sorted([("b", 3), ("a", 2), (None, None), ("B", 1), ("a", 2)], key=str)
+
+
+def test_codes_large_dictionary_path(spark, monkeypatch):
+    from tablelab.operators import numbering
+
+    monkeypatch.setattr(numbering, "SMALL_DICTIONARY", 2)
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("B",), ("a",), ("c",)], "s string")
+    got = sorted(map(tuple, attach_codes(df, "s", "code").collect()), key=str)
+    assert got == sorted([("b", 3), ("a", 2), (None, None), ("B", 1), ("a", 2), ("c", 4)], key=str)
+
+
+def test_normal_quantile_array_matches_python():
+    from statistics import NormalDist
+
+    import numpy as np
+
+    from tablelab.functions.stats import normal_quantile_array
+
+    ps = np.array([1e-300, 1e-12, 1e-6, 0.001, 0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.975, 0.999999])
+    got = normal_quantile_array(ps)
+    for p, q in zip(ps, got):
+        assert q == pytest.approx(NormalDist().inv_cdf(float(p)), rel=1e-12, abs=1e-12)
