@@ -3,10 +3,11 @@
 Values are numbered (globally, in value order) and cut into blocks of at most
 ``block_size`` values.  For each replicate the number of draws falling in each
 block is multinomial (block sizes over n); those counts are generated per
-replicate in a vectorised task.  Each (replicate, block, count) row then draws
-that many uniform positions inside its block with a hashed index and sums
-the values.  Only the block arrays and the small count table move; nothing
-of size replicates x n is shuffled, and no group holds more than one block.
+replicate in a vectorised task.  Each block's values are then co-grouped with
+its (replicate, count) rows and sampled in one vectorised step, seeded by the
+block, giving one partial sum per replicate.  Only the values (once) and the
+small count table are shuffled; nothing of size replicates x n moves, and no
+group holds more than one block.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.numbering import number_rows
 
-_TWO_POW_53 = float(2**53)
-
 
 def bootstrap_means(values: DataFrame, value: str, replicates: int = 1000, seed: int = 1, block_size: int | None = None) -> DataFrame:
     """One row per replicate 1..B: n and the mean of n values drawn with replacement.
@@ -41,29 +40,29 @@ def bootstrap_means(values: DataFrame, value: str, replicates: int = 1000, seed:
     sizes[-1] = n - block_size * (k_blocks - 1)
     p = sizes / n
 
-    blocks = numbered.groupBy(((F.col("rn") - 1) / block_size).cast("long").alias("block")).agg(
-        F.sort_array(F.collect_list("v")).alias("vals")
-    )
-
     def draw_counts(batches):
         for pdf in batches:
             for b in pdf["id"].to_numpy():
                 rng = np.random.default_rng([int(seed), int(b)])
                 m = rng.multinomial(n, p)
                 nz = np.nonzero(m)[0]
-                yield pd.DataFrame({"replicate": np.full(len(nz), b + 1, dtype=np.int64), "block": nz.astype(np.int64), "m": m[nz].astype(np.int64)})
+                yield pd.DataFrame({"block": nz.astype(np.int64), "replicate": np.full(len(nz), b + 1, dtype=np.int64), "m": m[nz].astype(np.int64)})
 
-    counts = spark.range(replicates).mapInPandas(draw_counts, "replicate long, block long, m long")
+    counts = spark.range(replicates).mapInPandas(draw_counts, "block long, replicate long, m long")
+    blocks = numbered.select(((F.col("rn") - 1) / block_size).cast("long").alias("block"), "rn", "v")
 
-    def pick(acc, j):
-        h = F.xxhash64(F.lit(int(seed)), F.col("replicate"), F.col("block"), j)
-        u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
-        idx = (F.floor(u * F.size("vals")) + 1).cast("int")
-        return acc + F.element_at(F.col("vals"), idx)
+    def sample_block(vals: pd.DataFrame, cnt: pd.DataFrame) -> pd.DataFrame:
+        if vals.empty or cnt.empty:
+            return pd.DataFrame({"replicate": pd.Series([], dtype="int64"), "s": pd.Series([], dtype="float64")})
+        x = vals.sort_values("rn")["v"].to_numpy(dtype=float)
+        cnt = cnt.sort_values("replicate")
+        m = cnt["m"].to_numpy(dtype=np.int64)
+        rng = np.random.default_rng([int(seed), 7, int(vals["block"].iloc[0])])
+        picks = x[rng.integers(0, len(x), int(m.sum()))]
+        starts = np.concatenate([[0], np.cumsum(m)[:-1]])
+        return pd.DataFrame({"replicate": cnt["replicate"].to_numpy(dtype=np.int64), "s": np.add.reduceat(picks, starts)})
 
-    partial = counts.join(blocks, "block").select(
-        "replicate", F.aggregate(F.sequence(F.lit(1), F.col("m").cast("int")), F.lit(0.0), pick).alias("s")
-    )
+    partial = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(sample_block, "replicate long, s double")
     return partial.groupBy("replicate").agg((F.sum("s") / F.lit(float(n))).alias("mean")).select(
         "replicate", F.lit(n).cast("long").alias("n"), "mean"
     )
