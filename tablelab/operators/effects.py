@@ -71,7 +71,9 @@ def summarize(stats: DataFrame, group: str | None = None) -> Summary:
     )
     if not rows:
         raise ValueError("no rows with a value")
-    arr = lambda k: np.array([r[k] for r in rows], dtype=float)
+    def arr(k: str) -> np.ndarray:
+        return np.array([r[k] for r in rows], dtype=float)
+
     n, c = arr("n"), arr("c")
     return Summary(np.array([r["g"] for r in rows]), n, c, arr("sy"), arr("syy"), float((n * c).sum()), float(c.sum()), float(arr("ss").sum()))
 

@@ -1,4 +1,4 @@
-"""Relational helpers that keep the reference semantics explicit."""
+"""Relational helpers with explicit null, NaN and tie semantics."""
 
 from __future__ import annotations
 
