@@ -9,7 +9,9 @@ how it treats those rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -288,8 +290,10 @@ def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def survey_record_history_query(spark: SparkSession, root: str) -> DataFrame:
-    history = merge_history(None, read_table(spark, root, "surveys"))
-    return write_table(history, scratch_path(spark, "survey_history"))
+    """Merge the survey rows into a record-history table (one batch) and return it."""
+    surveys = read_table(spark, root, "surveys")
+    table = merge_into_buckets(spark, scratch_path(spark, "survey_history"), surveys, merge_history)
+    return table.select(*HISTORY_COLUMNS)
 
 
 SURVEY_RECORD_HISTORY_SQL = """
@@ -337,14 +341,37 @@ WHERE rn = 1
 """
 
 
-def upsert_into(spark: SparkSession, current_path: str | None, batch: DataFrame, out_path: str) -> DataFrame:
-    """Merge ``batch`` into the latest-entry table at ``current_path`` and write it to ``out_path``.
-
-    Each merge writes a new table version, so a failed merge leaves the
-    previous version intact and a replayed batch produces the same version.
+def merge_into_buckets(
+    spark: SparkSession,
+    table_path: str,
+    batch: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    key: str = "record_id",
+    buckets: int = 64,
+) -> DataFrame:
+    """Merge ``batch`` into a table stored at ``table_path`` partitioned by key bucket.
+
+    ``bucket = pmod(xxhash64(key), buckets)``.  Only the buckets the batch
+    touches are read (partition pruning), merged with ``merge(current,
+    batch)`` and written back with dynamic partition overwrite; other
+    buckets are left as they are.  The merged buckets are checkpointed first,
+    so the write no longer reads the files it replaces.  Returns the table.
     """
-    current = spark.read.parquet(current_path) if current_path else None
-    return write_table(upsert_latest(current, batch), out_path)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
+    try:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException:
+        stored = None
+    current = None if stored is None else stored.where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = merge(current, batch).withColumn("bucket", bucket).checkpoint(eager=True)
+    (
+        merged.repartition("bucket").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
+    return spark.read.parquet(table_path).drop("bucket")
 
 
 def survey_sex_code_variants_query(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tablelab.plans import surveys as sv
 from oracle import check_against_sql
@@ -119,3 +120,28 @@ def test_partitioned_rerun_replaces_only_its_years(spark, sf0001, tmp_path):
     n1990 = s.where("year = 1990 AND plot = 1").distinct().count()
     assert after.where("year = 1990").count() == n1990
     assert after.where("year != 1990").count() == before - s.where("year = 1990").distinct().count()
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+    import os
+
+    from tablelab.sources.tables import read_table
+
+    s = read_table(spark, sf0001, "surveys")
+    path = str(tmp_path / "latest")
+    sv.merge_into_buckets(spark, path, s.where("entered_at < '1995-01-01'"), sv.upsert_latest, buckets=16)
+    one = s.where("entered_at >= '1995-01-01'").orderBy("entered_at").limit(1)
+    touched = one.select(F.pmod(F.xxhash64("record_id"), F.lit(16)).alias("b")).collect()[0][0]
+    before = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("bucket=")}
+    sv.merge_into_buckets(spark, path, one, sv.upsert_latest, buckets=16)
+    after = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("bucket=")}
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert changed == {f"bucket={touched}"}
+    t = sv.merge_into_buckets(spark, path, s.where("entered_at >= '1995-01-01'"), sv.upsert_latest, buckets=16)
+    t = sv.merge_into_buckets(spark, path, s.where("entered_at >= '1995-01-01'"), sv.upsert_latest, buckets=16)
+    from oracle import duck
+
+    b = duck(sf0001).execute(sv.SURVEY_RECORD_UPSERT_SQL).fetchall()
+    a = t.collect()
+    assert len(a) == len(b)
+    assert sorted((r["record_id"], r["entered_at"]) for r in a) == sorted((r[0], r[-1]) for r in b)
