@@ -346,23 +346,26 @@ def merge_into_buckets(
     table_path: str,
     batch: DataFrame,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    key: str = "record_id",
+    key: str | list[str] = "record_id",
     buckets: int = 64,
 ) -> DataFrame:
     """Merge ``batch`` into a table stored at ``table_path`` partitioned by key bucket.
 
-    ``bucket = pmod(xxhash64(key), buckets)``.  Only the buckets the batch
+    ``bucket = pmod(xxhash64(key...), buckets)`` (null keys hash too).  Only the buckets the batch
     touches are read (partition pruning), merged with ``merge(current,
     batch)`` and written back with dynamic partition overwrite; other
     buckets are left as they are.  The merged buckets are checkpointed first,
     so the write no longer reads the files it replaces.  Returns the table.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    keys = [key] if isinstance(key, str) else list(key)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
     try:
         stored = spark.read.parquet(table_path)
     except AnalysisException:
         stored = None
+    if not touched:
+        return stored.drop("bucket") if stored is not None else batch
     current = None if stored is None else stored.where(F.col("bucket").isin(touched)).drop("bucket")
     merged = merge(current, batch).withColumn("bucket", bucket).checkpoint(eager=True)
     (

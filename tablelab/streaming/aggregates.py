@@ -8,31 +8,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelab.plans.surveys import yearly_sex_counts
+from tablelab.plans.surveys import merge_into_buckets, yearly_sex_counts
 from tablelab.plans.tornados import severe_tornado_counts
 
 
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Merge that replaces stored rows by the batch's rows with the same keys (null keys match)."""
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
+        return current.join(batch, cond, "left_anti").unionByName(batch)
+
+    return merge
+
+
 def run_aggregate_stream(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
     aggregate: Callable[[DataFrame], DataFrame],
+    keys: list[str],
     checkpoint: str,
     output: str,
     files_per_batch: int = 1,
+    buckets: int = 16,
 ) -> None:
     """Process every file now in ``source`` and stop (``availableNow``).
 
     Files are taken in arrival order, ``files_per_batch`` per micro-batch.
     No watermark is set: a row that arrives years after its event still
     updates its group, and the state holds one entry per group.  Each
-    micro-batch writes the groups it changed (update mode) to its own epoch
-    folder, replacing that folder if the batch is replayed after a failure.
+    micro-batch upserts the groups it changed (update mode) into the output
+    table, rewriting only the key buckets it touches; a micro-batch replayed
+    after a failure writes the same rows again.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    merge = replace_by_key(keys)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        merge_into_buckets(batch.sparkSession, output, batch, merge, keys, buckets)
 
     query = (
         aggregate(stream).writeStream.outputMode("update")
@@ -44,12 +60,9 @@ def run_aggregate_stream(
     query.awaitTermination()
 
 
-def read_latest(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """The current table: for each key, the row written by the latest epoch."""
-    rows = spark.read.parquet(output)
-    values = [c for c in rows.columns if c not in keys and c != "epoch"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+def read_current(spark: SparkSession, output: str) -> DataFrame:
+    """The current output table (the bucket column dropped)."""
+    return spark.read.parquet(output).drop("bucket")
 
 
 # --------------------------------------------------------------------------
@@ -57,8 +70,8 @@ def read_latest(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
 
 def yearly_sex_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
     """Captures per (year, sex) after 1978-01-01, kept current as survey files arrive."""
-    run_aggregate_stream(spark, source, schema, yearly_sex_counts, checkpoint, output)
-    return read_latest(spark, output, ["year", "sex"])
+    run_aggregate_stream(spark, source, schema, yearly_sex_counts, ["year", "sex"], checkpoint, output)
+    return read_current(spark, output)
 
 
 def monthly_plot_counts(surveys: DataFrame) -> DataFrame:
@@ -74,13 +87,13 @@ FROM surveys WHERE censusdate IS NOT NULL GROUP BY 1, 2
 
 
 def monthly_plot_captures_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
-    run_aggregate_stream(spark, source, schema, monthly_plot_counts, checkpoint, output)
-    return read_latest(spark, output, ["month", "plot"])
+    run_aggregate_stream(spark, source, schema, monthly_plot_counts, ["month", "plot"], checkpoint, output)
+    return read_current(spark, output)
 
 
 def severe_tornado_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
-    run_aggregate_stream(spark, source, schema, severe_tornado_counts, checkpoint, output)
-    return read_latest(spark, output, ["yr"])
+    run_aggregate_stream(spark, source, schema, severe_tornado_counts, ["yr"], checkpoint, output)
+    return read_current(spark, output)
 
 
 def draw_moments(draws: DataFrame) -> DataFrame:
@@ -97,5 +110,5 @@ FROM chain_draws GROUP BY model, parameter, level
 
 
 def draws_moments_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
-    run_aggregate_stream(spark, source, schema, draw_moments, checkpoint, output)
-    return read_latest(spark, output, ["model", "parameter", "level"])
+    run_aggregate_stream(spark, source, schema, draw_moments, ["model", "parameter", "level"], checkpoint, output)
+    return read_current(spark, output)
