@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.stats import normal_pdf
-from tablelab.session import spread
+from tablelab.session import broadcast_if_small, spread
 
 GRID_POINTS = 256
 
@@ -55,10 +55,11 @@ def grid(stats: DataFrame, group: list[str], points: int = GRID_POINTS) -> DataF
 
 def _curve(weighted: DataFrame, stats: DataFrame, group: list[str]) -> DataFrame:
     g = grid(stats, group)
-    # The grid holds groups x 256 rows; it is broadcast so that a hot group's
-    # values are never funnelled through one join task.
+    # The grid holds groups x 256 rows; while that is small it is broadcast,
+    # so that a hot group's values are never funnelled through one join task.
     weighted = spread(weighted)
-    joined = weighted.join(F.broadcast(g), group) if group else weighted.crossJoin(F.broadcast(g))
+    g = broadcast_if_small(g)
+    joined = weighted.join(g, group) if group else weighted.crossJoin(g)
     k = F.col("_w") * normal_pdf((F.col("x") - F.col("_v")) / F.col("h"))
     dens = joined.groupBy(*group, "point").agg(
         F.first("x").alias("x"), (F.sum(k) / (F.first("n") * F.first("h"))).alias("density")
@@ -70,7 +71,7 @@ def kernel_density(values: DataFrame, value: str, group: list[str] | None = None
     """Exact kernel density curve per group."""
     group = group or []
     v = values.where(F.col(value).isNotNull())
-    stats = bandwidth_stats(v, group, value)
+    stats = bandwidth_stats(v, group, value).checkpoint(eager=True)
     weighted = v.groupBy(*group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     return _curve(weighted, stats, group)
 
@@ -83,7 +84,7 @@ def binned_kernel_density(values: DataFrame, value: str, group: list[str] | None
     """
     group = group or []
     v = values.where(F.col(value).isNotNull())
-    stats = bandwidth_stats(v, group, value, approx_quantiles)
+    stats = bandwidth_stats(v, group, value, approx_quantiles).checkpoint(eager=True)
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     b = F.least(F.floor((F.col(value) - F.col("lo")) / width), F.lit(bins - 1))
     binned = (
@@ -98,7 +99,8 @@ def histogram_kernel_density(values: DataFrame, value: str, group: list[str], lo
 
     Each value falls in one of ``bins`` bins over [lo, hi] (values outside
     are clamped into the end bins); per (group, bin) the pass keeps the count,
-    sum, sum of squares, minimum and maximum, all partial aggregates.  The
+    sum, sum of squares, minimum and maximum, all partial aggregates; the
+    small histogram is checkpointed, so the values are generated once.  The
     group's exact count, mean, sd, minimum and maximum follow from the bins,
     the quartiles are interpolated inside their bins, and each bin enters the
     kernel sum at the mean of its values.  Suited to tens of millions of
@@ -109,7 +111,7 @@ def histogram_kernel_density(values: DataFrame, value: str, group: list[str], lo
     b = F.greatest(F.lit(0), F.least(F.lit(bins - 1), F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")))
     hist = values.where(v.isNotNull()).groupBy(*group, b.alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_s"), F.sum(v * v).alias("_ss"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
-    )
+    ).checkpoint(eager=True)
     per_group = Window.partitionBy(*group)
     cum = hist.withColumn("_cum", F.sum("_c").over(per_group.orderBy("_b"))).withColumn("_n", F.sum("_c").over(per_group))
 

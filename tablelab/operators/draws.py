@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.stats import normal_quantile_array
 from tablelab.operators.numbering import number_rows
+from tablelab.session import broadcast_if_small
 
 SERIES = ["model", "parameter", "level"]
 
@@ -106,7 +107,7 @@ def first_k_series(draws: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("model").orderBy(F.col("parameter"), level_number().asc_nulls_first(), F.col("level").asc_nulls_first())
     top = series.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
     cond = (draws["model"] == top["model"]) & (draws["parameter"] == top["parameter"]) & draws["level"].eqNullSafe(top["level"])
-    return draws.join(F.broadcast(top), cond, "left_semi")
+    return draws.join(broadcast_if_small(top), cond, "left_semi")
 
 
 def group_intercepts(draws: DataFrame, model: str = "hierarchical") -> DataFrame:

@@ -20,7 +20,7 @@ from tablelab.functions.random import inverse_gamma_3_2, normal, normal_pair
 from tablelab.operators import effects as ef
 from tablelab.operators.density import histogram_kernel_density
 from tablelab.plans.sauces import sauce_word_features
-from tablelab.session import spread
+from tablelab.session import broadcast_if_small, spread
 from tablelab.sources.tables import read_table
 
 
@@ -127,7 +127,7 @@ def prior_predictions(rows: DataFrame, draws: int, seed: int, noise_scale: str =
     dg = dr.crossJoin(groups).withColumn(
         "_alpha", F.col("_mu") + inverse_gamma_3_2(seed, "prior:h:tau", draw, gc) * normal(seed, "prior:h:z", draw, gc)
     ).drop("_mu")
-    j = spread(rows.select("word_code", "group_code", "scoville")).join(F.broadcast(dg), "group_code")
+    j = spread(rows.select("word_code", "group_code", "scoville")).join(broadcast_if_small(dg), "group_code")
     wc, sc = F.col("word_code"), F.col("scoville")
     beta_s, beta_h = normal_pair(seed, "prior:beta", draw, wc)
     noise_s, noise_h = normal_pair(seed, "prior:noise", draw, wc, sc)
