@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.operators import draws as dr
-from tablelab.plans.sauces import sauce_word_features
+from tablelab.plans.sauces import SORTED_WORD_LEVELS_SQL, sauce_word_features
 from tablelab.sources.tables import read_table
 
 
@@ -152,3 +152,13 @@ def word_effect_ranking_query(spark: SparkSession, root: str, model: str = "hier
     """Mean sampled word effect per word code, labelled from the word dictionary and ranked."""
     levels = sauce_word_features(read_table(spark, root, "sauces")).select("word_code", "word").distinct()
     return dr.effect_ranking(_draws(spark, root), levels, model)
+
+
+WORD_EFFECT_RANKING_SQL = f"""
+WITH levels AS ({SORTED_WORD_LEVELS_SQL}),
+m AS (SELECT level, avg(value) AS mean_effect FROM chain_draws
+      WHERE model = 'hierarchical' AND parameter = 'beta' GROUP BY level)
+SELECT m.level, levels.word, m.mean_effect,
+       CAST(row_number() OVER (ORDER BY m.mean_effect DESC, try_cast(m.level AS BIGINT) NULLS LAST, m.level) AS BIGINT) AS rank
+FROM m LEFT JOIN levels ON try_cast(m.level AS BIGINT) = levels.word_code
+"""
