@@ -34,9 +34,11 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "rn", part
     spark = df.sparkSession
     checkpoint_root(spark)
     cols = _order_columns(order)
-    n_parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps them contiguous and in order.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     ranged = (
-        df.repartitionByRange(n_parts, *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn("_tl_pid", F.spark_partition_id())
         .withColumn("_tl_mid", F.monotonically_increasing_id())
