@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.random import inverse_gamma_3_2, normal, normal_pair
 from tablelab.operators import effects as ef
 from tablelab.operators.density import histogram_kernel_density
+from tablelab.operators.summaries import histogram_summary
 from tablelab.plans.sauces import sauce_word_features
 from tablelab.session import broadcast_if_small, spread
 from tablelab.sources.tables import read_table
@@ -145,13 +146,14 @@ def prior_predictive_check_query(spark: SparkSession, root: str, draws: int = 10
 
     ``noise_scale="variance"`` uses the drawn variance itself as the noise sd
     (a reading some model code makes by mistake); the default is its root.
+    The rows x draws predictions are summarised in one pass of bounded
+    state: exact count, mean and sd, and quantiles from a fine histogram.
     """
     rows = heat_data(spark, root).rows
     p = prior_predictions(rows, draws, seed, noise_scale)
-    q = F.percentile_approx("y", [0.05, 0.95], 2000)
-    return p.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("sd"), q.alias("_q")
-    ).select("model", "n", "mean", "sd", F.col("_q")[0].alias("q05"), F.col("_q")[1].alias("q95"))
+    return histogram_summary(p, "y", ["model"], [0.05, 0.95]).select(
+        "model", "n", "mean", "sd", F.col("q0").alias("q05"), F.col("q1").alias("q95")
+    )
 
 
 def posterior_predictions(spark: SparkSession, d: HeatData, draws: int, replicates: int, seed: int, noise_scale: str = "sd") -> DataFrame:
