@@ -80,6 +80,33 @@ def squirrel_ids_approx_distinct_query(spark: SparkSession, root: str, rsd: floa
     )
 
 
+def squirrel_resightings_query(spark: SparkSession, root: str) -> DataFrame:
+    """Squirrels seen more than once: sightings, distinct hectares and shifts, first and last date.
+
+    A null identifier names no particular squirrel and is left out.  The
+    distinct counts are partially aggregated per (identifier, hectare) and
+    (identifier, shift) before the shuffle, so even an identifier holding a
+    large share of the rows sends at most its distinct values per task.
+    """
+    s = read_table(spark, root, "squirrels").where(F.col("unique_squirrel_id").isNotNull())
+    per_id = s.groupBy(F.col("unique_squirrel_id").alias("squirrel_id")).agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("hectare").alias("hectares"),
+        F.count_distinct("shift").alias("shifts"),
+        F.min("sighting_date").alias("first_seen"),
+        F.max("sighting_date").alias("last_seen"),
+    )
+    return per_id.where(F.col("sightings") > 1)
+
+
+SQUIRREL_RESIGHTINGS_SQL = """
+SELECT unique_squirrel_id AS squirrel_id, count(*) AS sightings, count(DISTINCT hectare) AS hectares,
+       count(DISTINCT shift) AS shifts, min(sighting_date) AS first_seen, max(sighting_date) AS last_seen
+FROM squirrels WHERE unique_squirrel_id IS NOT NULL
+GROUP BY unique_squirrel_id HAVING count(*) > 1
+"""
+
+
 def fur_behaviour_rates_query(spark: SparkSession, root: str) -> DataFrame:
     """Share of sightings with each behaviour per colour: one aggregate, then unpivot."""
     s = read_table(spark, root, "squirrels").where(F.col("primary_fur_color").isNotNull())

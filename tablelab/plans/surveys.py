@@ -394,3 +394,31 @@ SURVEY_SEX_CODE_VARIANTS_SQL = """
 SELECT sex, count(*) AS rows, upper(trim(sex)) AS normalised, upper(trim(sex)) IN ('M', 'F') AS standard
 FROM surveys GROUP BY sex
 """
+
+
+def survey_species_sex_ratio_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per species and decade of the census year, the share of females among captures sexed M or F.
+
+    Codes are normalised first (trimmed, upper-cased), so ``f`` and ``F ``
+    count as F; other codes, null sex, species or year are left out.  One
+    aggregate with conditional counts; the decade key keeps groups few.
+    """
+    s = read_table(spark, root, "surveys")
+    code = F.upper(F.trim(F.col("sex")))
+    known = s.where(code.isin("M", "F") & F.col("species_id").isNotNull() & F.col("year").isNotNull())
+    decade = (F.floor(F.col("year") / 10) * 10).cast("long")
+    counts = known.groupBy("species_id", decade.alias("decade")).agg(
+        F.count(F.when(code == "F", 1)).alias("females"),
+        F.count(F.when(code == "M", 1)).alias("males"),
+    )
+    return counts.withColumn("female_share", F.col("females") / (F.col("females") + F.col("males")))
+
+
+SURVEY_SPECIES_SEX_RATIO_SQL = """
+WITH k AS (SELECT species_id, CAST(floor(year / 10) * 10 AS BIGINT) AS decade, upper(trim(sex)) AS code
+           FROM surveys
+           WHERE upper(trim(sex)) IN ('M', 'F') AND species_id IS NOT NULL AND year IS NOT NULL)
+SELECT species_id, decade, count(*) FILTER (WHERE code = 'F') AS females, count(*) FILTER (WHERE code = 'M') AS males,
+       count(*) FILTER (WHERE code = 'F') / count(*) AS female_share
+FROM k GROUP BY species_id, decade
+"""

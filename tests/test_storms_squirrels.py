@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tablelab.plans import squirrels as sq
@@ -17,6 +19,7 @@ from oracle import check_against_sql, duck
         (sq.squirrel_id_count_distinct_query, sq.SQUIRREL_ID_COUNT_DISTINCT_SQL),
         (sq.squirrel_id_distinct_query, sq.SQUIRREL_ID_DISTINCT_SQL),
         (sq.fur_behaviour_rates_query, sq.FUR_BEHAVIOUR_RATES_SQL),
+        (sq.squirrel_resightings_query, sq.SQUIRREL_RESIGHTINGS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -65,3 +68,17 @@ def test_added_reports_match_sql(spark, data_dir):
         check_against_sql(tn.tornado_decade_severity_query(spark, root), tn.TORNADO_DECADE_SEVERITY_SQL, root)
         check_against_sql(sv.survey_sex_code_variants_query(spark, root), sv.SURVEY_SEX_CODE_VARIANTS_SQL, root)
         check_against_sql(cc.childcare_price_trend_query(spark, root), cc.CHILDCARE_PRICE_TREND_SQL, root)
+
+
+def test_resightings_fixture(spark, tmp_path):
+    # Invented sightings: one squirrel in two hectares and shifts, one seen
+    # twice in the same place, one seen once, and rows with no identifier.
+    d1, d2 = dt.date(2018, 10, 6), dt.date(2018, 10, 14)
+    rows = [
+        ("A", "01A", "AM", d1), ("A", "02B", "PM", d2), ("A", "02B", "PM", d1),
+        ("B", "05C", "AM", d2), ("B", "05C", "AM", d2),
+        ("C", "07D", "PM", d1), (None, "01A", "AM", d1), (None, "01A", "PM", d2),
+    ]
+    spark.createDataFrame(rows, "unique_squirrel_id string, hectare string, shift string, sighting_date date").write.parquet(str(tmp_path / "squirrels.parquet"))
+    got = {r["squirrel_id"]: tuple(r)[1:] for r in sq.squirrel_resightings_query(spark, str(tmp_path)).collect()}
+    assert got == {"A": (3, 2, 2, d1, d2), "B": (2, 1, 1, d2, d2)}

@@ -20,6 +20,7 @@ from oracle import check_against_sql
         (sv.survey_categorical_codes_query, sv.SURVEY_CATEGORICAL_CODES_SQL),
         (sv.survey_partitioned_export_query, sv.SURVEY_PARTITIONED_EXPORT_SQL),
         (sv.survey_record_history_query, sv.SURVEY_RECORD_HISTORY_SQL),
+        (sv.survey_species_sex_ratio_query, sv.SURVEY_SPECIES_SEX_RATIO_SQL),
     ],
 )
 def test_survey_queries_match_sql(spark, sf001, query, sql):
@@ -145,3 +146,15 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
     a = t.collect()
     assert len(a) == len(b)
     assert sorted((r["record_id"], r["entered_at"]) for r in a) == sorted((r[0], r[-1]) for r in b)
+
+
+def test_species_sex_ratio_fixture(spark, tmp_path):
+    # Invented capture rows: code variants, unknown codes, null species and year.
+    rows = [
+        ("DM", 1978, "F"), ("DM", 1979, "f"), ("DM", 1979, "F "), ("DM", 1981, "M"),
+        ("DM", 1979, "m"), ("DM", 1979, "NA"), ("DM", 1979, None), ("DM", None, "F"),
+        (None, 1979, "F"), ("PP", 1990, "M"), ("PP", 1999, " m"),
+    ]
+    spark.createDataFrame(rows, "species_id string, year long, sex string").write.parquet(str(tmp_path / "surveys.parquet"))
+    got = {(r["species_id"], r["decade"]): (r["females"], r["males"], r["female_share"]) for r in sv.survey_species_sex_ratio_query(spark, str(tmp_path)).collect()}
+    assert got == {("DM", 1970): (3, 1, 0.75), ("DM", 1980): (0, 1, 0.0), ("PP", 1990): (0, 2, 0.0)}
