@@ -37,6 +37,7 @@ def histogram_summary(values: DataFrame, value: str, group: list[str], probs: li
         F.min(v).alias("_lo"),
         F.max(v).alias("_hi"),
     )
+    # A window partition holds one group's bins, bounded as above, never its values.
     ordered = Window.partitionBy(*group).orderBy("_b") if group else Window.orderBy("_b")
     whole = Window.partitionBy(*group) if group else Window.partitionBy()
     cum = (
