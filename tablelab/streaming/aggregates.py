@@ -48,7 +48,13 @@ def run_aggregate_stream(
     merge = replace_by_key(keys)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        merge_into_buckets(batch.sparkSession, output, batch, merge, keys, buckets)
+        # The merge reads the batch twice (its buckets, then its rows); keep
+        # it for the epoch so the stateful aggregate is not run again.
+        batch.persist()
+        try:
+            merge_into_buckets(batch.sparkSession, output, batch, merge, keys, buckets)
+        finally:
+            batch.unpersist()
 
     query = (
         aggregate(stream).writeStream.outputMode("update")
