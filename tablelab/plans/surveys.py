@@ -324,14 +324,13 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
     Keys absent from the batch keep their row; for keys in the batch the
     stored row competes with the batch rows and the latest entry wins.
-    Replaying a batch yields the same table.
+    Replaying a batch yields the same table.  The stored table holds one row
+    per key, so this is the latest entry over stored and batch rows together:
+    one partial-then-final aggregate, no joins.
     """
     if current is None:
         return latest_entries(batch)
-    keys = batch.select("record_id").distinct()
-    kept = current.join(keys, "record_id", "left_anti")
-    contested = current.join(keys, "record_id", "left_semi").unionByName(batch.select(*current.columns))
-    return kept.unionByName(latest_entries(contested))
+    return latest_entries(current.unionByName(batch.select(*current.columns)))
 
 
 SURVEY_RECORD_UPSERT_SQL = """
