@@ -32,12 +32,14 @@ def run_aggregate_stream(
     keys: list[str],
     checkpoint: str,
     output: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     buckets: int = 16,
 ) -> None:
     """Process every file now in ``source`` and stop (``availableNow``).
 
-    Files are taken in arrival order, ``files_per_batch`` per micro-batch.
+    Files are taken in arrival order, at most ``files_per_batch`` per
+    micro-batch, so a large backlog is worked off in a few batches, each
+    committing its state and merging its groups once.
     No watermark is set: a row that arrives years after its event still
     updates its group, and the state holds one entry per group.  Each
     micro-batch upserts the groups it changed (update mode) into the output
@@ -74,9 +76,9 @@ def read_current(spark: SparkSession, output: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # The jobs.
 
-def yearly_sex_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
+def yearly_sex_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Captures per (year, sex) after 1978-01-01, kept current as survey files arrive."""
-    run_aggregate_stream(spark, source, schema, yearly_sex_counts, ["year", "sex"], checkpoint, output)
+    run_aggregate_stream(spark, source, schema, yearly_sex_counts, ["year", "sex"], checkpoint, output, files_per_batch)
     return read_current(spark, output)
 
 
@@ -92,13 +94,13 @@ FROM surveys WHERE censusdate IS NOT NULL GROUP BY 1, 2
 """
 
 
-def monthly_plot_captures_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
-    run_aggregate_stream(spark, source, schema, monthly_plot_counts, ["month", "plot"], checkpoint, output)
+def monthly_plot_captures_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
+    run_aggregate_stream(spark, source, schema, monthly_plot_counts, ["month", "plot"], checkpoint, output, files_per_batch)
     return read_current(spark, output)
 
 
-def severe_tornado_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
-    run_aggregate_stream(spark, source, schema, severe_tornado_counts, ["yr"], checkpoint, output)
+def severe_tornado_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
+    run_aggregate_stream(spark, source, schema, severe_tornado_counts, ["yr"], checkpoint, output, files_per_batch)
     return read_current(spark, output)
 
 
@@ -115,6 +117,6 @@ FROM chain_draws GROUP BY model, parameter, level
 """
 
 
-def draws_moments_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str) -> DataFrame:
-    run_aggregate_stream(spark, source, schema, draw_moments, ["model", "parameter", "level"], checkpoint, output)
+def draws_moments_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
+    run_aggregate_stream(spark, source, schema, draw_moments, ["model", "parameter", "level"], checkpoint, output, files_per_batch)
     return read_current(spark, output)

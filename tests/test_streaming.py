@@ -49,12 +49,13 @@ def test_tornado_and_draw_streams_equal_batch(spark, sf0001, tmp_path):
     t = read_table(spark, sf0001, "tornados")
     src = str(tmp_path / "t")
     _land([t.where(F.col("yr") % 2 == 0), t.where(F.col("yr") % 2 == 1)], src)
-    got = agg.severe_tornado_counts_stream(spark, src, t.schema, str(tmp_path / "tck"), str(tmp_path / "tout"))
+    # One file per micro-batch: the second batch updates the first one's state.
+    got = agg.severe_tornado_counts_stream(spark, src, t.schema, str(tmp_path / "tck"), str(tmp_path / "tout"), files_per_batch=1)
     assert _rows(got) == _rows(tn.severe_tornado_counts(t))
     d = read_table(spark, sf0001, "chain_draws")
     src = str(tmp_path / "d")
     _land([d.where(F.col("iteration") > 300), d.where(F.col("iteration") <= 300)], src)
-    got = {(r[0], r[1], r[2]): r for r in agg.draws_moments_stream(spark, src, d.schema, str(tmp_path / "dck"), str(tmp_path / "dout")).collect()}
+    got = {(r[0], r[1], r[2]): r for r in agg.draws_moments_stream(spark, src, d.schema, str(tmp_path / "dck"), str(tmp_path / "dout"), files_per_batch=1).collect()}
     want = agg.draw_moments(d).collect()
     assert len(got) == len(want)
     for w in want:
