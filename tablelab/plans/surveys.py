@@ -261,7 +261,9 @@ HISTORY_COLUMNS = ["record_id", "version", "valid_from", "valid_to", "is_current
 
 
 def _versions(entries: DataFrame) -> DataFrame:
-    w = Window.partitionBy("record_id").orderBy("valid_from")
+    # Entries of one record at the same time are ordered by weight, so the
+    # numbering is the same however often the record is re-versioned.
+    w = Window.partitionBy("record_id").orderBy("valid_from", "weight")
     return entries.select(
         "record_id",
         F.row_number().over(w).cast("long").alias("version"),
@@ -275,18 +277,17 @@ def _versions(entries: DataFrame) -> DataFrame:
 def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of survey rows into the record history.
 
-    Records untouched by the batch keep their rows as they are.  For records
-    in the batch, the stored versions and the new entries are combined
-    (an entry already stored is not added twice), renumbered, and each
-    version is closed at the next later entry.
+    The stored versions and the new entries are combined (an entry already
+    stored is not added twice), numbered per record, and each version is
+    closed at the next later entry.  A record's versions depend only on its
+    own entries, so records untouched by the batch come out as they were
+    stored, without joining the batch's keys against the table.
     """
-    new = batch.select("record_id", F.col("entered_at").alias("valid_from"), "weight").distinct()
+    new = batch.select("record_id", F.col("entered_at").alias("valid_from"), "weight")
     if history is None:
-        return _versions(new)
-    touched = new.select("record_id").distinct()
-    kept = history.join(touched, "record_id", "left_anti")
-    old = history.join(touched, "record_id", "left_semi").select("record_id", "valid_from", "weight")
-    return kept.unionByName(_versions(old.unionByName(new).distinct()))
+        return _versions(new.distinct())
+    old = history.select("record_id", "valid_from", "weight")
+    return _versions(old.unionByName(new).distinct())
 
 
 def survey_record_history_query(spark: SparkSession, root: str) -> DataFrame:

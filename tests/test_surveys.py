@@ -90,6 +90,19 @@ def test_history_merge_in_batches_equals_one_merge(spark):
     ]
 
 
+def test_history_ties_keep_their_numbers(spark):
+    t = dt.datetime
+    # Invented entries: record 3 has two entries at the same time with different weights.
+    schema = "record_id long, entered_at timestamp, weight double"
+    tied = spark.createDataFrame([(3, t(2000, 1, 1), 31.0), (3, t(2000, 1, 1), 30.0), (4, t(2000, 1, 1), 40.0)], schema)
+    later = spark.createDataFrame([(4, t(2001, 1, 1), 41.0)], schema)
+    h = sv.merge_history(sv.merge_history(None, tied), later)
+    assert sorted(tuple(r) for r in h.where("record_id = 3").collect()) == [
+        (3, 1, t(2000, 1, 1), t(2000, 1, 1), False, 30.0),
+        (3, 2, t(2000, 1, 1), None, True, 31.0),
+    ]
+
+
 def test_upsert_replay_is_harmless(spark, sf0001):
     from tablelab.sources.tables import read_table
 
