@@ -7,7 +7,7 @@ null in any tested column drops the row from a filter.  End points stored as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.sources.tables import read_table
@@ -126,3 +126,31 @@ SELECT CAST(floor(yr / 10) * 10 AS BIGINT) AS decade, count(*) AS storms, count(
        CASE WHEN count(mag) > 0 THEN (count(*) FILTER (WHERE mag >= 4)) / count(mag) END AS severe_share
 FROM tornados WHERE yr IS NOT NULL GROUP BY 1
 """
+
+
+def tornado_magnitude_casualties_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per magnitude (unknown as its own group): storms, injuries, deaths, deadly storms,
+    mean deaths per storm and the magnitude's share of all deaths.
+
+    One partial-then-final aggregate; the share divides by the total over the
+    aggregated rows, at most one per magnitude, so the unpartitioned window
+    there holds a handful of rows whatever the table size.
+    """
+    t = read_table(spark, root, "tornados")
+    agg = t.groupBy("mag").agg(
+        F.count(F.lit(1)).alias("storms"),
+        F.sum("inj").alias("injuries"),
+        F.sum("fat").alias("deaths"),
+        F.count(F.when(F.col("fat") > 0, 1)).alias("deadly_storms"),
+        F.avg("fat").alias("deaths_per_storm"),
+    )
+    total = F.sum("deaths").over(Window.partitionBy())
+    return agg.withColumn("death_share", F.try_divide(F.col("deaths").cast("double"), total.cast("double")))
+
+
+TORNADO_MAGNITUDE_CASUALTIES_SQL = """
+SELECT mag, count(*) AS storms, sum(inj) AS injuries, sum(fat) AS deaths,
+       count(*) FILTER (WHERE fat > 0) AS deadly_storms, avg(fat) AS deaths_per_storm,
+       CASE WHEN sum(sum(fat)) OVER () <> 0 THEN sum(fat) / sum(sum(fat)) OVER () END AS death_share
+FROM tornados GROUP BY mag
+"""

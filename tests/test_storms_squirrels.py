@@ -14,6 +14,7 @@ from oracle import check_against_sql, duck
         (tn.tornado_magnitude_year_counts_query, tn.TORNADO_MAGNITUDE_YEAR_COUNTS_SQL),
         (tn.tornado_state_year_summary_query, tn.TORNADO_STATE_YEAR_SUMMARY_SQL),
         (tn.tornado_track_density_query, tn.TORNADO_TRACK_DENSITY_SQL),
+        (tn.tornado_magnitude_casualties_query, tn.TORNADO_MAGNITUDE_CASUALTIES_SQL),
         (sq.squirrel_fur_counts_query, sq.SQUIRREL_FUR_COUNTS_SQL),
         (sq.squirrel_hectare_shift_counts_query, sq.SQUIRREL_HECTARE_SHIFT_COUNTS_SQL),
         (sq.squirrel_id_count_distinct_query, sq.SQUIRREL_ID_COUNT_DISTINCT_SQL),
@@ -82,3 +83,15 @@ def test_resightings_fixture(spark, tmp_path):
     spark.createDataFrame(rows, "unique_squirrel_id string, hectare string, shift string, sighting_date date").write.parquet(str(tmp_path / "squirrels.parquet"))
     got = {r["squirrel_id"]: tuple(r)[1:] for r in sq.squirrel_resightings_query(spark, str(tmp_path)).collect()}
     assert got == {"A": (3, 2, 2, d1, d2), "B": (2, 1, 1, d2, d2)}
+
+
+def test_magnitude_casualties_fixture(spark, tmp_path):
+    # Invented storms: unknown magnitude, unknown deaths, and a deadly storm.
+    rows = [(0, 1, 0), (0, None, None), (3, 10, 2), (3, 0, 0), (None, 5, 2)]
+    schema = "mag long, inj long, fat long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "a" / "tornados.parquet"))
+    got = {r["mag"]: tuple(r)[1:] for r in tn.tornado_magnitude_casualties_query(spark, str(tmp_path / "a")).collect()}
+    assert got == {0: (2, 1, 0, 0, 0.0, 0.0), 3: (2, 10, 2, 1, 1.0, 0.5), None: (1, 5, 2, 1, 2.0, 0.5)}
+    # With no deaths at all the share is undefined.
+    spark.createDataFrame([(1, 0, 0)], schema).write.parquet(str(tmp_path / "b" / "tornados.parquet"))
+    assert tn.tornado_magnitude_casualties_query(spark, str(tmp_path / "b")).collect()[0]["death_share"] is None
