@@ -1,12 +1,16 @@
 """Reproducible random numbers as pure functions of (seed, stream, keys).
 
-``F.rand`` depends on how rows are partitioned; these do not.  A 64-bit
-xxHash of the seed, a stream label and the row's keys gives 53 random bits,
-mapped to the open interval (0, 1).  Normals use Box-Muller on two streams.
+``F.rand`` depends on how rows are partitioned; these do not.  The seed and
+a stream label are first folded into one 64-bit constant on the driver (a
+BLAKE2b digest, the same in every process); per row, a 64-bit xxHash of that
+constant and the row's keys gives 53 random bits, mapped to the open
+interval (0, 1).  Hashing one number instead of the seed and the label text
+keeps the per-row work small.  Normals use Box-Muller on two streams.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import Column
@@ -15,9 +19,15 @@ from pyspark.sql import functions as F
 _TWO_POW_53 = float(2**53)
 
 
+def stream_key(seed: int, stream: str) -> int:
+    """The signed 64-bit constant that stands for (seed, stream)."""
+    digest = hashlib.blake2b(f"{int(seed)}:{stream}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
 def uniform(seed: int, stream: str, *keys: Column) -> Column:
     """Uniform on (0, 1), fixed by the seed, the stream label and the keys."""
-    h = F.xxhash64(F.lit(int(seed)), F.lit(stream), *keys)
+    h = F.xxhash64(F.lit(stream_key(seed, stream)), *keys)
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(_TWO_POW_53)
 
 
