@@ -44,9 +44,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def yearly_sex_counts_query(spark: SparkSession, root: str) -> DataFrame:
+def yearly_sex_counts_query(spark: SparkSession, root: str, cutoff: dt.date = DEFAULT_CUTOFF, null_token: str | None = None) -> DataFrame:
     """Read surveys, count captures per year and sex, write the counts table."""
-    counts = yearly_sex_counts(read_table(spark, root, "surveys"))
+    counts = yearly_sex_counts(read_table(spark, root, "surveys"), cutoff, null_token)
     return write_table(counts, scratch_path(spark, "yearly_sex_counts"))
 
 

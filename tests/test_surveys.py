@@ -171,3 +171,14 @@ def test_species_sex_ratio_fixture(spark, tmp_path):
     spark.createDataFrame(rows, "species_id string, year long, sex string").write.parquet(str(tmp_path / "surveys.parquet"))
     got = {(r["species_id"], r["decade"]): (r["females"], r["males"], r["female_share"]) for r in sv.survey_species_sex_ratio_query(spark, str(tmp_path)).collect()}
     assert got == {("DM", 1970): (3, 1, 0.75), ("DM", 1980): (0, 1, 0.0), ("PP", 1990): (0, 2, 0.0)}
+
+
+def test_yearly_counts_cutoff_and_null_token_match_sql(spark, sf001):
+    got = sv.yearly_sex_counts_query(spark, sf001, cutoff=dt.date(1990, 6, 30), null_token="NA")
+    sql = """
+    SELECT year, sex, count(*) AS groupsize FROM surveys
+    WHERE censusdate > DATE '1990-06-30' AND sex IS NOT NULL AND sex <> 'NA'
+    GROUP BY year, sex
+    """
+    rows = check_against_sql(got, sql, sf001)
+    assert all(r[1] != "NA" for r in rows)
