@@ -147,11 +147,13 @@ def prior_predictive_check_query(spark: SparkSession, root: str, draws: int = 10
     ``noise_scale="variance"`` uses the drawn variance itself as the noise sd
     (a reading some model code makes by mistake); the default is its root.
     The rows x draws predictions are summarised in one pass of bounded
-    state: exact count, mean and sd, and quantiles from a fine histogram.
+    state: exact count, mean and sd, and quantiles from a histogram whose
+    bins are about 0.5 % of a value wide (200 per unit of ``asinh``), with
+    the quantile interpolated inside its bin.
     """
     rows = heat_data(spark, root).rows
     p = prior_predictions(rows, draws, seed, noise_scale)
-    return histogram_summary(p, "y", ["model"], [0.05, 0.95]).select(
+    return histogram_summary(p, "y", ["model"], [0.05, 0.95], per_unit=200).select(
         "model", "n", "mean", "sd", F.col("q0").alias("q05"), F.col("q1").alias("q95")
     )
 
