@@ -20,6 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# The bin of NaN; +inf and -inf sit next to it and at its negative.
+_LAST = 2**62
+
+
 def histogram_summary(values: DataFrame, value: str, group: list[str], probs: list[float], per_unit: int = 1000) -> DataFrame:
     """Per group: ``n``, ``mean``, ``sd`` and one column ``q<i>`` per entry of ``probs``.
 
@@ -29,7 +33,15 @@ def histogram_summary(values: DataFrame, value: str, group: list[str], probs: li
     their bin give the exact sample quantile.
     """
     v = F.col(value).cast("double")
-    b = F.floor(F.asinh(v) * F.lit(float(per_unit))).cast("long")
+    # NaN and the infinities get end bins of their own, in Spark's order
+    # (-inf first, NaN after +inf); finite values stay well inside.
+    b = (
+        F.when(F.isnan(v), F.lit(_LAST))
+        .when(v == F.lit(float("inf")), F.lit(_LAST - 1))
+        .when(v == F.lit(float("-inf")), F.lit(-_LAST))
+        .otherwise(F.floor(F.asinh(v) * F.lit(float(per_unit))))
+        .cast("long")
+    )
     bins = values.where(v.isNotNull()).groupBy(*group, b.alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"),
         F.avg(v).alias("_m"),
@@ -48,9 +60,11 @@ def histogram_summary(values: DataFrame, value: str, group: list[str], probs: li
     )
 
     def in_bin(k: Column) -> Column:
-        # The value at position k of a bin spread evenly from its min to its max.
+        # The value at position k of a bin spread evenly from its min to its max;
+        # the ends are taken as they are, so infinite ends stay exact.
         step = F.when(F.col("_c") > 1, (k - (F.col("_cum") - F.col("_c"))) / (F.col("_c") - 1)).otherwise(F.lit(0.0))
-        return F.col("_lo") + (F.col("_hi") - F.col("_lo")) * step
+        spread_value = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * step
+        return F.when(step <= 0, F.col("_lo")).when(step >= 1, F.col("_hi")).otherwise(spread_value)
 
     def quantile(p: float) -> Column:
         target = F.lit(p) * (F.col("_n") - 1)
@@ -58,7 +72,8 @@ def histogram_summary(values: DataFrame, value: str, group: list[str], probs: li
         inside = (F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum"))
         lower = in_bin(k)
         upper = F.when(k + 1 < F.col("_cum"), in_bin(k + 1)).otherwise(F.coalesce(F.col("_next_lo"), F.col("_hi")))
-        return F.max(F.when(inside, lower + (target - k) * (upper - lower)))
+        between = F.when(target == k, lower).otherwise(lower + (target - k) * (upper - lower))
+        return F.max(F.when(inside, between))
 
     m2 = F.sum(F.col("_c") * F.col("_v") + F.col("_c") * (F.col("_m") - F.col("_mean")) * (F.col("_m") - F.col("_mean")))
     out = cum.groupBy(*group).agg(

@@ -35,3 +35,12 @@ def test_histogram_summary_without_groups(spark):
     r = histogram_summary(df, "y", [], [0.5]).collect()[0]
     assert r["n"] == 100 and r["mean"] == 50.5
     assert r["q0"] == 50.5
+
+
+def test_histogram_summary_non_finite_values(spark):
+    # Made-up values with both infinities and a NaN, which Spark orders after +inf.
+    rows = [(1.0,), (2.0,), (float("nan"),), (float("inf"),), (float("-inf"),)]
+    r = histogram_summary(spark.createDataFrame(rows, "y double"), "y", [], [0.0, 0.5, 0.75, 1.0]).collect()[0]
+    assert r["n"] == 5
+    assert r["q0"] == float("-inf") and r["q1"] == 2.0 and r["q2"] == float("inf")
+    assert r["q3"] != r["q3"]  # NaN
