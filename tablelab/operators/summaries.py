@@ -1,17 +1,19 @@
 """Distribution summaries of very many values in one bounded pass.
 
 Values fall into bins of equal width on the ``asinh`` scale (``per_unit``
-bins per unit): about 0.1 % relative width for large values and an absolute
-width of ``1 / per_unit`` near zero.  Whatever the row count, a group holds
-at most about ``1420 * per_unit`` bins (the ``asinh`` of the largest double
-is about 710), so the per-(group, bin) partial aggregate keeps bounded state
-and the shuffle carries bins, not values.
+bins per unit): a relative width of about ``1 / per_unit`` for large values
+and an absolute width of ``1 / per_unit`` near zero.  Whatever the row count,
+a group holds at most about ``1420 * per_unit`` bins (the ``asinh`` of the
+largest double is about 710) plus one each for -inf, +inf and NaN, so the
+per-(group, bin) partial aggregate keeps bounded state and the shuffle
+carries bins, not values.
 
 From the bins each group gets its exact count, mean and sample sd (the bins'
 counts, means and sums of squared deviations combined by the parallel
 variance formula, which stays accurate when the mean is far from zero) and
-quantiles interpolated linearly between the smallest and largest value of the
-bin that holds them.
+quantiles: a bin's values are taken as evenly spread from its smallest to its
+largest, and a quantile between two bins interpolates from the first one's
+largest value to the next one's smallest.  NaN sorts after +inf, as in Spark.
 """
 
 from __future__ import annotations
