@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.session import checkpoint_root
+from tablelab.llm.storage import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,14 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass points all neighbours of a node to the least of them, first the
     larger ones, then the smaller ones; the number of passes grows with the
-    logarithm of the longest path.  Passes are checkpointed, so a lost
+    logarithm of the longest path.  Passes are written to the shared folder, so a lost
     executor repeats one pass at most, and nothing but a count and a checksum
     reaches the driver.  Edges with a null end or from a node to itself are
     ignored.
     """
-    checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("differ"))
-    pairs = pairs.where("differ").select("a", "b").distinct().checkpoint()
+    pairs = written(pairs.where("differ").select("a", "b").distinct(), "edges")
     before = None
     while True:
         both = pairs.union(pairs.select("b", "a"))
@@ -28,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        pairs = small.union(least.select("a", "m")).distinct().checkpoint()
+        pairs = written(small.union(least.select("a", "m")).distinct(), "edges")
         now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

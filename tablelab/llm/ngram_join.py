@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.components import connected_components
-from tablelab.session import checkpoint_root
+from tablelab.llm.storage import written
 from tablelab.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -252,8 +252,7 @@ def join_similar(documents: DataFrame, *, key: str = "doc_id", words: int = 5, t
     links and are classes of their own.  Repeated rows are documents of their
     own; null keys are kept, and take no part in choosing ``class_id``.
     """
-    checkpoint_root(documents.sparkSession)
-    sketched = sketches(documents, key, words).checkpoint()
+    sketched = written(sketches(documents, key, words), "sketches")
     present = sketched.where("set is not null")
     near = connected_components(candidate_edges(present.drop("key").dropDuplicates(["set"]), threshold, tolerance))
     near = near.join(near.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "root")
@@ -272,7 +271,7 @@ def join_similar(documents: DataFrame, *, key: str = "doc_id", words: int = 5, t
     texts = documents.select(F.col(key).alias("key"), "text").join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
     shingled = texts.select("text").mapInPandas(shingle, "set binary, shingles binary").dropDuplicates(["set"])
     members = in_blocks(grouped.join(shingled, "set"), "root", F.col("size"), "set").select("set", "shingles", "copies", "cell", "block", "alone")
-    checked = verified_links(members.repartition("cell").sortWithinPartitions("cell"), threshold).checkpoint()
+    checked = written(verified_links(members.repartition("cell").sortWithinPartitions("cell"), threshold), "links")
 
     links = checked.groupBy("set").agg(F.sum("links").alias("links"))
     classes = connected_components(checked.select(F.col("set").alias("a"), F.col("root").alias("b")))
