@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tablelab.sources.tables import read_table
 
 
+BROADCAST_STEPS = 1_000_000
+
+
 def poisson_steps(mean: float) -> tuple[int, list[float]]:
     """Lowest count with a relevant chance, and the cumulative chances from there on."""
     if not mean > 0:
@@ -71,6 +74,9 @@ def mix_sources(
         "low bigint, chances array<double>",
     )
     targets = targets.withColumn("steps", steps(F.col("weight") / weight * total * size / F.col("rows"))).select("name", "steps")
+    # Eight bytes for each step; past the limit the join is left to Spark.
+    if (targets.agg(F.sum(F.size("steps.chances") + 8)).first()[0] or 0) <= BROADCAST_STEPS:
+        targets = F.broadcast(targets)
 
     kept = documents.drop(copy)
     rows = kept.select(F.struct("*").alias("row"), F.col(source).alias("of"), unit_hash(seed, key, "text").alias("u"))
