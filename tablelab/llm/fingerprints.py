@@ -28,7 +28,7 @@ SUM_SEEDS = (23, 47)
 FIRST_LANE = 2 + len(SUM_SEEDS)
 MASK = (1 << (LANE_BITS * LANES)) - 1
 ONES = sum(1 << (LANE_BITS * k) for k in range(LANES))
-PASSAGE_END = r"[.!?:;|*#$%&\n]\s+"
+PASSAGE_END = r"(?:[.!?:;|*#$%&]\s|\n)\s*"
 
 
 def passages(text: Column) -> Column:
