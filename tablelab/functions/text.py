@@ -13,7 +13,7 @@ KEPT_NAME_CHARACTERS = "A-Za-z()?<='|"
 def strip_suffix(col: Column | str, word: str = "County") -> Column:
     """Remove a final run of white space followed by ``word`` at the very end."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"\s+" + _quote(word) + "$", "")
+    return F.regexp_replace(c, r"\s+" + _quote(word) + r"\z", "")
 
 
 def clean_name(col: Column | str, kept: str = KEPT_NAME_CHARACTERS) -> Column:

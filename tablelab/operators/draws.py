@@ -86,10 +86,11 @@ def autocorrelation(draws: DataFrame, max_lag: int = 10) -> DataFrame:
     keys = ["model", "chain", "parameter", "level"]
     part = Window.partitionBy(*keys)
     w = part.orderBy("iteration")
-    x = draws.select(*keys, "iteration", "value", F.avg("value").over(part).alias("_m"), F.count(F.lit(1)).over(part).alias("_len"))
-    x = x.select(*keys, "_len", (F.col("value") - F.col("_m")).alias("d"),
+    x = draws.select(*keys, "iteration", "value", F.avg("value").over(part).alias("_m"), F.count(F.lit(1)).over(part).alias("_len"),
+                     (F.min("value").over(part) < F.max("value").over(part)).alias("_varies"))
+    x = x.select(*keys, "_len", "_varies", (F.col("value") - F.col("_m")).alias("d"),
                  *[F.lead(F.col("value") - F.col("_m"), k).over(w).alias(f"l{k}") for k in range(1, max_lag + 1)])
-    agg = x.groupBy(*keys).agg(F.first("_len").alias("_len"), F.sum(F.col("d") * F.col("d")).alias("_ss"),
+    agg = x.groupBy(*keys).agg(F.first("_len").alias("_len"), F.sum(F.when(F.col("_varies"), F.col("d") * F.col("d"))).alias("_ss"),
                               *[F.sum(F.col("d") * F.col(f"l{k}")).alias(f"p{k}") for k in range(1, max_lag + 1)])
     stacked = F.explode(F.array(*[F.struct(F.lit(k).cast("long").alias("lag"), F.col(f"p{k}").alias("p")) for k in range(1, max_lag + 1)]))
     long = agg.select(*keys, "_len", "_ss", stacked.alias("_s")).select(*keys, "_len", "_ss", "_s.lag", "_s.p")
@@ -187,36 +188,24 @@ def _rhat(x: np.ndarray) -> float:
 
 
 def _ess(x: np.ndarray) -> float:
-    """Effective sample size with Geyer's initial positive and monotone sequences."""
+    """Effective sample size of chains (rows) by Geyer's initial monotone sequence.
+
+    Autocorrelations over all chains are added in pairs of neighbouring lags;
+    the pairs before the first negative one count, none more than the pair
+    before it.
+    """
     m, n = x.shape
-    acov = _autocov(x)
-    mean_var = acov[:, 0].mean() * n / (n - 1.0)
-    var_plus = mean_var * (n - 1.0) / n + (x.mean(axis=1).var(ddof=1) if m > 1 else 0.0)
-    if var_plus <= 0:
+    within = _autocov(x).mean(axis=0) * n / (n - 1)
+    pooled = within[0] * (n - 1) / n + (x.mean(axis=1).var(ddof=1) if m > 1 else 0.0)
+    if pooled <= 0:
         return float("nan")
-    rho = np.zeros(n)
-    rho[0] = 1.0
-    even, odd = 1.0, 1.0 - (mean_var - acov[:, 1].mean()) / var_plus
-    rho[1] = odd
-    t = 1
-    while t < n - 3 and even + odd > 0.0:
-        even = 1.0 - (mean_var - acov[:, t + 1].mean()) / var_plus
-        odd = 1.0 - (mean_var - acov[:, t + 2].mean()) / var_plus
-        if even + odd >= 0:
-            rho[t + 1], rho[t + 2] = even, odd
-        t += 2
-    last = t - 2
-    if even > 0:
-        rho[last + 1] = even
-    t = 1
-    while t <= last - 2:
-        if rho[t + 1] + rho[t + 2] > rho[t - 1] + rho[t]:
-            rho[t + 1] = rho[t + 2] = (rho[t - 1] + rho[t]) / 2.0
-        t += 2
-    total = m * n
-    tau = -1.0 + 2.0 * rho[: last + 1].sum() + rho[last + 1 : last + 2].sum()
-    tau = max(tau, 1.0 / np.log10(total))
-    return float(total / tau)
+    correlation = 1 - (within[0] - within * (n - 1) / n) / pooled
+    correlation[0] = 1.0
+    pairs = correlation[: n // 2 * 2].reshape(-1, 2).sum(axis=1)
+    negative = np.flatnonzero(pairs < 0)
+    pairs = np.minimum.accumulate(pairs[: negative[0]] if len(negative) else pairs)
+    # Antithetic chains may exceed the number of draws, by its logarithm at most.
+    return float(m * n / max(2 * pairs.sum() - 1, 1 / np.log10(m * n)))
 
 
 def _convergence_group(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -362,7 +362,9 @@ def merge_into_buckets(
     touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
     try:
         stored = spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if not touched:
         return stored.drop("bucket") if stored is not None else batch

@@ -29,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
             )
         root = tempfile.mkdtemp(prefix="tablelab-")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 

@@ -121,3 +121,18 @@ def test_normal_quantile_matches_python(spark):
     got = [r[0] for r in df.select(normal_quantile(F.col("p"))).collect()]
     for p, q in zip(ps, got):
         assert q == pytest.approx(NormalDist().inv_cdf(p), rel=1e-12, abs=1e-12)
+
+
+def test_effective_size_of_a_known_series():
+    """An AR(1) series with coefficient 0.5 is worth a third of its draws."""
+    random = np.random.default_rng(2)
+    x = np.zeros((4, 20_000))
+    for t in range(1, x.shape[1]):
+        x[:, t] = 0.5 * x[:, t - 1] + random.normal(size=4)
+    assert dr._ess(x) / x.size == pytest.approx(1 / 3, rel=0.06)
+
+
+def test_constant_series_has_no_autocorrelation(spark):
+    rows = [("m", 1, i, "beta", "1", 0.1) for i in range(500)]
+    table = spark.createDataFrame(rows, "model string, chain bigint, iteration bigint, parameter string, level string, value double")
+    assert dr.autocorrelation(table).where("acf is not null").count() == 0
