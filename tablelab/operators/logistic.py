@@ -19,7 +19,12 @@ from pyspark.sql import types as T
 
 
 def fit_ridge_logistic(df: DataFrame, features: list[str], label: str, lam: float = 1.0, tol: float = 1e-9, max_iter: int = 50) -> tuple[np.ndarray, float]:
-    """Return the posterior-mode weights and the final gradient norm."""
+    """Return the posterior-mode weights and the final gradient norm.
+
+    The fit ends when the gradient is below ``tol`` times the largest entry of
+    the Hessian, so rounding in large sums does not keep it going, and raises
+    an error if that takes more than ``max_iter`` steps.
+    """
     spark = df.sparkSession
     d = len(features)
     rows = df.select(*[F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)], F.col(label).cast("double").alias("y"))
@@ -44,7 +49,7 @@ def fit_ridge_logistic(df: DataFrame, features: list[str], label: str, lam: floa
             h[i, j] = h[j, i] = r[f"h{i}_{j}"] or 0.0
         h += lam * np.eye(d)
         grad_norm = float(np.max(np.abs(g)))
-        if grad_norm < tol:
-            break
+        if grad_norm < tol * max(1.0, float(np.max(np.abs(h)))):
+            return w, grad_norm
         w = w + np.linalg.solve(h, g)
-    return w, grad_norm
+    raise RuntimeError(f"logistic fit did not converge in {max_iter} steps (gradient {grad_norm:.3g})")

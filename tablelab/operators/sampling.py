@@ -23,9 +23,9 @@ from tablelab.operators.numbering import number_rows
 def bootstrap_means(values: DataFrame, value: str, replicates: int = 1000, seed: int = 1, block_size: int | None = None) -> DataFrame:
     """One row per replicate 1..B: n and the mean of n values drawn with replacement.
 
-    Blocks hold at most ``block_size`` values; by default about eight blocks
-    per task slot, between 256 and 65536 values each, so the sampling work
-    spreads over the cluster while no block grows without bound.
+    Blocks hold at most ``block_size`` values; by default 64 blocks of
+    256 to 65536 values each, and more once they are full.  Their size depends
+    on the number of values alone, so a seed gives the same rows on any cluster.
     """
     spark = values.sparkSession
     v = values.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
@@ -33,8 +33,7 @@ def bootstrap_means(values: DataFrame, value: str, replicates: int = 1000, seed:
     if n == 0:
         return spark.createDataFrame([], "replicate long, n long, mean double")
     if block_size is None:
-        slots = max(spark.sparkContext.defaultParallelism, 1)
-        block_size = int(min(65536, max(256, -(-n // (8 * slots)))))
+        block_size = int(min(65536, max(256, -(-n // 64))))
     k_blocks = -(-n // block_size)
     sizes = np.full(k_blocks, block_size, dtype=np.int64)
     sizes[-1] = n - block_size * (k_blocks - 1)

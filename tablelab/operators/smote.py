@@ -51,7 +51,8 @@ def smote_with_parents(df: DataFrame, label: str, id_col: str, features: list[st
         .withColumn("_d", dist)
     )
     near = Window.partitionBy("_c", "j").orderBy("_d", "_id")
-    ranked = pairs.withColumn("_nr", F.row_number().over(near)).where(F.col("_nr") <= F.col("_k"))
+    # The literal limit lets Spark drop farther candidates before the shuffle.
+    ranked = pairs.withColumn("_nr", F.row_number().over(near)).where((F.col("_nr") <= k) & (F.col("_nr") <= F.col("_k")))
     choice = (F.floor(uniform(seed, "smote:neighbour", F.col("_c"), F.col("j")) * F.col("_k")) + 1).cast("long")
     chosen = ranked.where(F.col("_nr") == choice)
     u = uniform(seed, "smote:gap", F.col("_c"), F.col("j"))

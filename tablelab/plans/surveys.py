@@ -224,7 +224,8 @@ def write_partitioned_by_year(surveys: DataFrame, path: str, years: list[int] |
     """Write the distinct survey rows partitioned by ``year``.
 
     Only the year partitions present in the written rows are replaced
-    (dynamic partition overwrite); ``years`` restricts a rerun to those years.
+    (dynamic partition overwrite); ``years`` restricts a rerun to those years,
+    and a listed year without rows becomes an empty partition.
     Rows are range-partitioned on (year, record_id) before deduplication, so
     each task holds a contiguous slice of one or two years and writes few
     files, while a large year is still spread over many tasks.
@@ -237,6 +238,10 @@ def write_partitioned_by_year(surveys: DataFrame, path: str, years: list[int] |
         .partitionBy("year")
         .parquet(path)
     )
+    if years is not None:
+        filled = {r["year"] for r in rows.select("year").distinct().collect()}
+        for year in sorted(set(years) - filled):
+            surveys.drop("year").limit(0).write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 SURVEY_COLUMNS = [
@@ -367,7 +372,9 @@ def merge_into_buckets(
             raise
         stored = None
     if not touched:
-        return stored.drop("bucket") if stored is not None else batch
+        if stored is None:  # an empty table, so that readers find its columns
+            batch.limit(0).write.parquet(f"{table_path}/bucket=0")
+        return spark.read.parquet(table_path).drop("bucket")
     current = None if stored is None else stored.where(F.col("bucket").isin(touched)).drop("bucket")
     merged = merge(current, batch).withColumn("bucket", bucket).checkpoint(eager=True)
     (

@@ -21,9 +21,13 @@ def read_csv(
     schema: T.StructType | None = None,
     null_token: str | None = None,
     cast_to: T.StructType | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
+    ``multi_line`` accepts line breaks inside quoted text; each file is then
+    read by one task, so large tables should come in several files.
+
     ``schema`` declares the column types and skips inference.  Without it the
     types are inferred (one extra pass over the data) and, when ``cast_to`` is
     given, each inferred column is cast to the type named there, so that a
@@ -33,6 +37,7 @@ def read_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

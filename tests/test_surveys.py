@@ -182,3 +182,27 @@ def test_yearly_counts_cutoff_and_null_token_match_sql(spark, sf001):
     """
     rows = check_against_sql(got, sql, sf001)
     assert all(r[1] != "NA" for r in rows)
+
+
+def test_export_empties_listed_years_without_rows(spark, tmp_path):
+    path = str(tmp_path / "by_year")
+    rows = spark.createDataFrame([(1, 1990), (2, 1991)], "record_id long, year long")
+    sv.write_partitioned_by_year(rows, path)
+    sv.write_partitioned_by_year(rows.where("year = 1991"), path, years=[1990, 1991])
+    assert [tuple(r) for r in spark.read.parquet(path).select("record_id", "year").collect()] == [(2, 1991)]
+
+
+def test_first_merge_without_rows_leaves_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "merged")
+    rows = spark.createDataFrame([(1, "a")], "record_id long, note string")
+    merge = lambda current, batch: batch if current is None else current.unionByName(batch)
+    assert sv.merge_into_buckets(spark, path, rows.limit(0), merge).count() == 0
+    assert [tuple(r) for r in sv.merge_into_buckets(spark, path, rows, merge).collect()] == [(1, "a")]
+
+
+def test_csv_reads_line_breaks_inside_quotes(spark, tmp_path):
+    from tablelab.sources.csv import read_csv
+
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
+    rows = read_csv(spark, str(tmp_path / "notes.csv"), "id long, note string", multi_line=True).collect()
+    assert [tuple(r) for r in rows] == [(1, "two\nlines"), (2, "one")]
