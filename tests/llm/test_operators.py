@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,35 @@ def test_one_occurrence_of_a_repeated_line_stays(spark):
     assert got[5] == (long, 0)
 
 
+def _word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_every_line_with_a_fifth_of_its_words_edited_is_a_near_copy(spark):
+    random, lines = Random(5), []
+    for n in [5, 5, 6, 7, 9, 10, 11, 14, 15, 19, 20, 24, 40, 60, 100] * 2:
+        line = [f"w{random.randrange(300)}" for _ in range(n)]
+        lines.append(line)
+        for edits in (n // 5, n // 5, n // 5 + 1):
+            near = list(line)
+            for at in random.sample(range(n), edits):
+                near[at] = random.choice(["", "new", "new more"])
+            lines.append(" ".join(near).split())
+    lines = [x for x in lines if len(x) >= 5]
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if group[i] != group[j] and 5 * _word_edits(a, b) <= max(len(a), len(b)):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = line_dedup.drop_repeated_lines(table(spark, [(i, " ".join(x)) for i, x in enumerate(lines)]))
+    assert sorted(r.doc_id for r in got.where("dropped_lines = 0").collect()) == sorted(set(group))
+
+
 def test_licenses_are_found_whatever_their_case(spark, odd):
     docs = odd.union(table(spark, [(20, f"{PASSAGE}\nRELEASED under the MIT license"), (21, "x y. Licensed under the Apache License, Version 2.0.")]))
     got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()}
