@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -114,6 +115,16 @@ def test_every_line_with_a_fifth_of_its_words_edited_is_a_near_copy(spark):
     assert sorted(r.doc_id for r in got.where("dropped_lines = 0").collect()) == sorted(set(group))
 
 
+def test_a_chain_of_near_lines_is_one_group(spark):
+    words = [f"w{i}" for i in range(60)]
+    chain = [" ".join([*(f"new{i}" for i in range(12 * step)), *words[12 * step :]]) for step in range(4)]
+    for order in list(permutations(range(4)))[::5]:
+        names = [f"{i:02d}".encode() for i in order]
+        lines = spark.createDataFrame(list(zip(names, chain)), "line binary, words string").select("line", line_dedup.word_codes(F.col("words")).alias("codes"))
+        groups = line_dedup.connected_components(line_dedup.near_lines(lines, 0.2))
+        assert {bytes(r.root) for r in groups.collect()} == {b"00"} and groups.count() == 4
+
+
 def test_licenses_are_found_whatever_their_case(spark, odd):
     docs = odd.union(table(spark, [(20, f"{PASSAGE}\nRELEASED under the MIT license"), (21, "x y. Licensed under the Apache License, Version 2.0.")]))
     got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()}
