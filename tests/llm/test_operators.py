@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablelab.llm import decontamination, fingerprints, html_text, language_id, license_scan, line_dedup, mixing, ngram_join, quality, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, copy int, `row` string"
@@ -125,6 +126,12 @@ def test_a_chain_of_near_lines_is_one_group(spark):
         assert {bytes(r.root) for r in groups.collect()} == {b"00"} and groups.count() == 4
 
 
+def test_copies_with_blank_lines_leave_no_blank_documents(spark):
+    text = f"{PASSAGE}\n\n{' '.join(f'word{i}' for i in range(20))}\n \t\n"
+    kept = corpus_pipeline.drop_repeated_lines(spark, table(spark, [(i, text) for i in range(4)]), "")
+    assert [(r.doc_id, r.text) for r in kept.collect()] == [(0, text)]
+
+
 def test_licenses_are_found_whatever_their_case(spark, odd):
     docs = odd.union(table(spark, [(20, f"{PASSAGE}\nRELEASED under the MIT license"), (21, "x y. Licensed under the Apache License, Version 2.0.")]))
     got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()}
