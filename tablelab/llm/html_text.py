@@ -116,6 +116,9 @@ def parse(source: str) -> _Page:
         if tag in BLOCKS:
             flush()
         if m["end"] or m["end2"]:
+            if tag in ("body", "html"):  # what follows still belongs to the body
+                flush()
+                continue
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
@@ -176,9 +179,10 @@ def main_text(source: str | None) -> str:
     density, sums = densities(page)
     best = max(range(len(sums)), key=lambda i: (sums[i], density[i], -i))
     path = [best]
-    while page.parent[path[-1]] >= 0 and page.tag[path[-1]] != "body":
+    while path[-1]:
         path.append(page.parent[path[-1]])
-    least = min(density[i] for i in path)
+    body = next((at for at, i in enumerate(path) if page.tag[i] == "body"), len(path) - 1)
+    least = min(density[i] for i in path[: body + 1])
     article = next((i for i in path if page.tag[i] in ("article", "main")), None)
     root = best if article is None else article
     above = set(path[path.index(root) + 1 :])

@@ -164,6 +164,11 @@ def test_page_text_keeps_the_article_only():
     assert [html_text.main_text(x) for x in (None, "", "<nav>a</nav>", "<p")] == ["", "", "", "<p"]
 
 
+def test_text_outside_body_belongs_to_the_page():
+    assert html_text.main_text(f"<html><body><div><p>{PASSAGE}</p></div></body><p>{PASSAGE} late</p></html>") == f"{PASSAGE}\n{PASSAGE} late"
+    assert PASSAGE in html_text.main_text(f"<html><p>early</p><body><div><p>{PASSAGE}</p></div></body></html>")
+
+
 @pytest.mark.parametrize(
     ("query", "right", "least"),
     [
