@@ -5,7 +5,8 @@ text sits in links.  The element whose children have the largest density sum
 holds the article; elements beside it on the way up to ``body`` are kept when
 their own density reaches the lowest density on that way.  Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments are left out before anything is counted.
+comments are left out before anything is counted, but no element is left out
+for its name alone when it holds the article or most of the text.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ DROPPED_MARKS = frozenset(
     " footer contentinfo comment comments commentlist disqus replies respond search form".split()
 )
 HEADER_MARKS = frozenset("header masthead".split())
+# Words that may stand beside a mark in one name, as in "sidebar-left"; with any other word the name means something else.
+BESIDE_MARKS = frozenset("site top bottom left right primary secondary bar box block list item items links buttons slot unit area posts section form".split())
 # An opening tag on the left ends an open element on the right.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -52,13 +55,14 @@ CLOSES = {
 HOLDS = frozenset("table ul ol dl".split())
 
 
-def _dropped(tag: str, attrs: str, in_article: bool) -> bool:
-    if tag in DROPPED:
-        return True
-    words = {w for m in MARKS.finditer(attrs) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower())} if attrs else set()
+def _marked(tag: str, attrs: str, in_article: bool) -> bool:
+    """Whether class, id or role name an element as no part of the article."""
+    names = [re.split(r"[_-]+", name) for m in MARKS.finditer(attrs) for name in (m[2] or m[3] or m[4] or "").lower().split()] if attrs else []
+    marks = DROPPED_MARKS if in_article else DROPPED_MARKS | HEADER_MARKS
     if tag in ("body", "html", "article", "main"):
-        return bool(words & {"comment", "comments"}) and tag in ("article",)
-    return bool(words & DROPPED_MARKS) or (not in_article and (tag == "header" or bool(words & HEADER_MARKS)))
+        marks = frozenset(("comment", "comments")) if tag == "article" else frozenset()
+    named = any(not marks.isdisjoint(words) and all(w in marks or w in BESIDE_MARKS or w.isdigit() for w in words) for words in names)
+    return named or (tag == "header" and not in_article)
 
 
 class _Page:
@@ -67,6 +71,7 @@ class _Page:
     def __init__(self) -> None:
         self.tag, self.parent = ["#page"], [-1]
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [1], [0], [0]
+        self.marked: set[int] = set()
         self.blocks: list[tuple[int, str]] = []
 
     def add(self, tag: str, parent: int) -> int:
@@ -76,6 +81,25 @@ class _Page:
             counts.append(n)
         return len(self.tag) - 1
 
+    def leave_out_marked(self) -> None:
+        """Empty the marked elements, except those that hold an article or most of the text outside links."""
+        if not self.marked:
+            return
+        n = len(self.tag)
+        plain = [c - lc for c, lc in zip(self.chars, self.link_chars)]
+        holds = [tag in ("article", "main") and i not in self.marked for i, tag in enumerate(self.tag)]
+        for i in range(n - 1, 0, -1):
+            plain[self.parent[i]] += plain[i]
+            holds[self.parent[i]] |= holds[i]
+        out = [False] * n
+        for i in range(1, n):
+            # Where a tag names the article, size does not speak for what lies beside it.
+            main = holds[i] or (not holds[0] and 2 * plain[i] > plain[0])
+            out[i] = out[self.parent[i]] or (i in self.marked and not main)
+            if out[i]:
+                self.chars[i] = self.tags[i] = self.link_chars[i] = self.link_tags[i] = 0
+        self.blocks = [(i, text) for i, text in self.blocks if not out[i]]
+
 
 def parse(source: str) -> _Page:
     """Read elements and text blocks; unclosed and stray tags are tolerated."""
@@ -121,6 +145,8 @@ def parse(source: str) -> _Page:
                 continue
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
+                    if any(node in page.marked for _, node, _ in stack[i:]):
+                        flush()
                     del stack[i:]
                     break
             continue
@@ -143,11 +169,15 @@ def parse(source: str) -> _Page:
                 break
         _, above, out = stack[-1]
         inside = any(t in ("article", "main") for t, _, _ in stack)
-        out = out or _dropped(tag, m["attrs"] or "", inside)
-        if out and not stack[-1][2]:
+        out = out or tag in DROPPED
+        marked = not out and _marked(tag, m["attrs"] or "", inside)
+        if marked or (out and not stack[-1][2]):
             flush()
         stack.append((tag, above if out else page.add(tag, above), out))
+        if marked:
+            page.marked.add(stack[-1][1])
     flush()
+    page.leave_out_marked()
     return page
 
 

@@ -169,6 +169,13 @@ def test_text_outside_body_belongs_to_the_page():
     assert PASSAGE in html_text.main_text(f"<html><p>early</p><body><div><p>{PASSAGE}</p></div></body></html>")
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "page-widget", "widget"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapper_named_like_a_sidebar_keeps_its_article(name, tag):
+    page = f"<body><div class='sidebar-left'><p>Beside</p></div><div class='{name}'><{tag}><p>{PASSAGE}</p><p>{PASSAGE} again</p></{tag}></div></body>"
+    assert html_text.main_text(page) == f"{PASSAGE}\n{PASSAGE} again"
+
+
 @pytest.mark.parametrize(
     ("query", "right", "least"),
     [
