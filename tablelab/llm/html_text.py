@@ -3,7 +3,8 @@
 Every element gets a density: characters per tag, lowered where much of the
 text sits in links.  The element whose children have the largest density sum
 holds the article; elements beside it on the way up to ``body`` are kept when
-their own density reaches the lowest density on that way.  Menus, headers,
+their own density reaches the lowest density on that way.  An ``article`` or
+``main`` around the densest element is kept whole; such tags never remove text.  Menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out before anything is counted, but no element is left out
 for its name alone when it holds the article or most of the text.
@@ -52,6 +53,7 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"}, "body": {"head"}, "article": {"nav", "head"}, "main": {"nav", "head"},
 }
+HOLDERS = frozenset("article main section div td".split())
 HOLDS = frozenset("table ul ol dl".split())
 
 
@@ -213,22 +215,23 @@ def main_text(source: str | None) -> str:
         path.append(page.parent[path[-1]])
     body = next((at for at, i in enumerate(path) if page.tag[i] == "body"), len(path) - 1)
     least = min(density[i] for i in path[: body + 1])
-    article = next((i for i in path if page.tag[i] in ("article", "main")), None)
-    root = best if article is None else article
-    above = set(path[path.index(root) + 1 :])
-    kept = {root: True}
+    # A single paragraph is not an article: what stands around it belongs to it.
+    at = next((at for at, i in enumerate(path[:body]) if page.tag[i] in HOLDERS), 0)
+    at = max([at, *(at for at, i in enumerate(path) if page.tag[i] in ("article", "main"))])
+    above = set(path[at + 1 :])
+    kept = {path[at]: True}
 
     def keeps(i: int) -> bool:
         way = []
-        while i not in kept and i not in above and page.parent[i] not in above:
+        while i not in kept and page.parent[i] not in above:
             way.append(i)
             i = page.parent[i]
-        if i not in kept:  # an element on the way up to body, or one that hangs from it
-            kept[i] = article is None and i not in above and density[i] >= least
+        if i not in kept:  # an element that hangs from the way up to body
+            kept[i] = density[i] >= least
         kept.update(dict.fromkeys(way, kept[i]))
         return kept[i]
 
-    return "\n".join(text for node, text in page.blocks if keeps(node))
+    return "\n".join(text for node, text in page.blocks if (len(text) >= least if node in above else keeps(node)))
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -176,6 +176,13 @@ def test_a_wrapper_named_like_a_sidebar_keeps_its_article(name, tag):
     assert html_text.main_text(page) == f"{PASSAGE}\n{PASSAGE} again"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_dense_text_beside_an_article_stays(tag):
+    parts = "".join(f"<{tag}><p>{PASSAGE} {i}</p><p>{PASSAGE} more</p></{tag}>" for i in range(3))
+    assert html_text.main_text(f"<body>{parts}</body>").count(PASSAGE) == 6
+    assert html_text.main_text(f"<body><main><h1>News</h1><{tag}><p>{PASSAGE}</p></{tag}></main></body>") == f"News\n{PASSAGE}"
+
+
 @pytest.mark.parametrize(
     ("query", "right", "least"),
     [
