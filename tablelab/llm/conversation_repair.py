@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = " \t\n\v\f\r"
 STRETCH = 256
-KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 3, 4, 3, 3
+REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 # The last turn put out: none yet, or one by system, user or assistant.
 NONE, SYSTEM, USER, ASSISTANT = range(4)
 ENDS = (NONE, ASSISTANT)
@@ -49,9 +49,9 @@ def _edits(turn: Turn, state: int) -> list[tuple[int, str, int]]:
         extra = TRUNCATED if fault == "truncated" else 0
         edits.append((REROLE + extra, "R", FOLLOWING[state]))
         if initial == "s" and state == NONE:
-            edits.append((KEEP + extra, "K", SYSTEM))
+            edits.append((extra, "K", SYSTEM))
         elif {"u": USER, "a": ASSISTANT}.get(initial) == FOLLOWING[state]:
-            edits.append((KEEP + extra, "K", FOLLOWING[state]))
+            edits.append((extra, "K", FOLLOWING[state]))
     return edits
 
 
