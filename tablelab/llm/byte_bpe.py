@@ -21,16 +21,18 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelab.sources.tables import read_table
 
 # How a text is split before its pieces are merged to tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 100_000
+ROWS = 256
 SAFE = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 
@@ -54,31 +56,35 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode(text: Column, ranks: str) -> Column:
+def encode_text(tokens: tiktoken.Encoding, text: str | None) -> bytes:
     """Packed token ids of a text; none for a null or empty text."""
+    return b"".join(np.array(tokens.encode_ordinary(piece), "<u4").tobytes() for piece in pieces(text or ""))
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = encoding(ranks)
-        for batch in batches:
-            yield pd.Series([
-                b"".join(np.array(tokens.encode_ordinary(piece), "<u4").tobytes() for piece in pieces(text)) if text else b""
-                for text in batch
-            ], dtype=object)
 
-    return packed(text)
+def decode_ids(tokens: tiktoken.Encoding, ids: bytes | None) -> bytes:
+    """Raw bytes of packed token ids; they need not be valid UTF-8 where a text was cut inside a character."""
+    return tokens.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist())
+
 
+def encode_documents(documents: DataFrame, ranks: str, *, key: str = "doc_id") -> DataFrame:
+    """Per document: ``key``, the packed token ids ``ids`` of its text, and the ``bytes`` that they decode to.
 
-def decode(ids: Column, ranks: str) -> Column:
-    """Raw bytes of packed token ids; they need not be valid UTF-8 where a text was cut inside a character."""
+    Rows leave the Python workers a few at a time, so that only the texts of
+    one incoming batch are held.
+    """
 
-    @F.pandas_udf("binary")
-    def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(ranks)
         for batch in batches:
-            yield pd.Series([tokens.decode_bytes(np.frombuffer(ids, "<u4").tolist()) if ids else b"" for ids in batch], dtype=object)
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                ids = [encode_text(tokens, text) for text in rows["text"].to_pylist()]
+                both = [pa.array(ids, pa.binary()), pa.array([decode_ids(tokens, i) for i in ids], pa.binary())]
+                yield pa.RecordBatch.from_arrays([rows["key"], *both], ["key", "ids", "bytes"])
 
-    return raw(ids)
+    rows = documents.select(F.col(key).alias("key"), "text")
+    schema = T.StructType([rows.schema["key"], T.StructField("ids", T.BinaryType()), T.StructField("bytes", T.BinaryType())])
+    return rows.mapInArrow(encoded, schema).withColumnRenamed("key", key)
 
 
 def token_round_trip(documents: DataFrame, ranks: str, *, key: str = "doc_id") -> DataFrame:
@@ -87,9 +93,7 @@ def token_round_trip(documents: DataFrame, ranks: str, *, key: str = "doc_id") -
     The last hash equals that of the text in UTF-8 unless ids were lost.  Null
     and empty texts have no tokens; repeated rows are reported each.
     """
-    ids = documents.select(F.col(key), encode(F.col("text"), ranks).alias("ids"))
-    both = ids.select(key, "ids", decode(F.col("ids"), ranks).alias("bytes"))
-    return both.select(
+    return encode_documents(documents, ranks, key=key).select(
         key,
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
