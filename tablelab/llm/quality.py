@@ -87,7 +87,8 @@ def context_vectors(documents: DataFrame, reach: int = 2) -> np.ndarray:
         if size:
             add(np.concatenate(pending))
         used = np.flatnonzero(np.abs(total).sum(axis=1))
-        yield pd.DataFrame({"slot": used, "sums": list(total[used])})
+        if len(used):  # an empty column of arrays has no type
+            yield pd.DataFrame({"slot": used, "sums": list(total[used])})
 
     parts = documents.select("text").mapInPandas(partial, "slot int, sums array<double>")
     rows = parts.groupBy("slot").agg(F.array(*[F.sum(F.col("sums")[j]) for j in range(WIDTH)]).alias("sums")).collect()
