@@ -73,3 +73,19 @@ def normal_quantile_array(p: np.ndarray) -> np.ndarray:
     tail = np.where(r <= 5.0, _poly_np(_C, r - 1.6) / _poly_np(_D, r - 1.6), _poly_np(_E, r - 5.0) / _poly_np(_F, r - 5.0))
     out[t] = np.where(q[t] < 0, -tail, tail)
     return out
+
+
+def chi_squared_tail(x: float, df: int) -> float:
+    """Probability that a chi-squared variable with ``df`` degrees of freedom exceeds ``x``.
+
+    Starts from one or two degrees of freedom, where the tail is known, and
+    adds one term for every two more.
+    """
+    half = x / 2
+    if half <= 0:
+        return 1.0
+    tail, shape = (math.erfc(math.sqrt(half)), 0.5) if df % 2 else (math.exp(-half), 1.0)
+    while shape < df / 2:
+        tail += math.exp(shape * math.log(half) - half - math.lgamma(shape + 1))
+        shape += 1
+    return min(tail, 1.0)

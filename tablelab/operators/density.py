@@ -138,3 +138,19 @@ def histogram_kernel_density(values: DataFrame, value: str, group: list[str], lo
     )
     weighted = hist.select(*group, (F.col("_s") / F.col("_c")).alias("_v"), F.col("_c").cast("double").alias("_w"))
     return _curve(weighted, stats, group)
+
+
+def values_on_grid(values: DataFrame, value: str, group: str, groups: list[str], start: float, step: float, points: int) -> DataFrame:
+    """Density of many values at fixed points: the share of a group's values within half a step, per unit.
+
+    One pass of counts; values beyond the grid are part of the total only.
+    Every one of the ``groups`` gets all its points, with zeros where nothing lies.
+    """
+    point = F.floor((F.col(value) - F.lit(start)) / F.lit(step) + 0.5) + 1
+    inside = F.when(point.between(1, points), point)
+    counts = values.where(F.col(value).isNotNull()).groupBy(group, inside.alias("point")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_n", F.sum("_c").over(Window.partitionBy(group))).where("point is not null")
+    grid = values.sparkSession.range(1, points + 1).select(F.explode(F.array(*map(F.lit, groups))).alias(group), F.col("id").alias("point"))
+    return grid.join(counts, [group, "point"], "left").select(
+        group, "point", (F.lit(start) + (F.col("point") - 1) * F.lit(step)).alias("x"), F.coalesce(F.col("_c") / (F.col("_n") * F.lit(step)), F.lit(0.0)).alias("density")
+    )

@@ -21,9 +21,11 @@ from pyspark.sql import types as T
 def fit_ridge_logistic(df: DataFrame, features: list[str], label: str, lam: float = 1.0, tol: float = 1e-9, max_iter: int = 50) -> tuple[np.ndarray, float]:
     """Return the posterior-mode weights and the final gradient norm.
 
-    The fit ends when the gradient is below ``tol`` times the largest entry of
-    the Hessian, so rounding in large sums does not keep it going, and raises
-    an error if that takes more than ``max_iter`` steps.
+    The gradient is compared with ``tol`` times the largest entry of the
+    Hessian, so rounding in large sums does not keep the fit going.  Once it is
+    below, one more step is taken: near the mode each step squares the error,
+    so the gradient ends far below that bound however many rows there are.
+    More than ``max_iter`` steps are an error.
     """
     spark = df.sparkSession
     d = len(features)
@@ -38,7 +40,7 @@ def fit_ridge_logistic(df: DataFrame, features: list[str], label: str, lam: floa
     aggs = [F.sum((F.col("y") - F.col("p")) * F.col(f"x{j}")).alias(f"g{j}") for j in range(d)]
     aggs += [F.sum(F.col("p") * (F.lit(1.0) - F.col("p")) * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"h{i}_{j}") for i, j in pairs]
     w = np.zeros(d)
-    grad_norm = np.inf
+    grad_norm, close = np.inf, False
     for _ in range(max_iter):
         weights = spark.createDataFrame([tuple(float(v) for v in w)], weight_schema)
         scored = rows.crossJoin(F.broadcast(weights)).select("y", *[f"x{j}" for j in range(d)], p.alias("p"))
@@ -49,7 +51,8 @@ def fit_ridge_logistic(df: DataFrame, features: list[str], label: str, lam: floa
             h[i, j] = h[j, i] = r[f"h{i}_{j}"] or 0.0
         h += lam * np.eye(d)
         grad_norm = float(np.max(np.abs(g)))
-        if grad_norm < tol * max(1.0, float(np.max(np.abs(h)))):
+        if close:
             return w, grad_norm
+        close = grad_norm < tol * max(1.0, float(np.max(np.abs(h))))
         w = w + np.linalg.solve(h, g)
     raise RuntimeError(f"logistic fit did not converge in {max_iter} steps (gradient {grad_norm:.3g})")

@@ -40,3 +40,8 @@ def apply_moments(df: DataFrame, moments: dict[str, tuple[float | None, float |
         else:
             exprs[c + suffix] = (F.col(f"`{c}`") - F.lit(m)) / F.lit(s)
     return df.withColumns(exprs)
+
+
+def varying(moments: dict[str, tuple[float | None, float | None]]) -> list[str]:
+    """Columns whose values differ, so that they can be scaled."""
+    return [c for c, (_, s) in moments.items() if s]

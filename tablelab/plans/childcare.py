@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.logistic import fit_ridge_logistic
 from tablelab.operators.numbering import number_rows
-from tablelab.operators.pca import PcaModel, fit_pca, reconstruct_long, scores_long
+from tablelab.operators.pca import PcaModel, fit_pca, reconstruct_long, score_columns, scores_long
 from tablelab.operators.relational import any_nan, any_null, complete_cases, no_nan, select_by_position
-from tablelab.operators.scaling import apply_moments, fit_moments
+from tablelab.operators.scaling import apply_moments, fit_moments, varying
 from tablelab.plans.elections import county_name_winners, stripped_counties
 from tablelab.session import scratch_path
 from tablelab.sources.tables import read_table
@@ -186,7 +186,7 @@ class ComponentAnalysis:
     """Everything the childcare component jobs share."""
     split: DataFrame          # base rows with position, part
     z: DataFrame              # county_fips_code, part and z-scored indicators (wide)
-    features: list[str]
+    features: list[str]       # indicators that vary among train rows; constant ones can't be scaled
     model: PcaModel           # fitted on train z-scores
 
 
@@ -197,8 +197,9 @@ def component_analysis(spark: SparkSession, root: str, max_k: int = 8, variance_
     train = split.where(F.col("part") == "train")
     moments = fit_moments(train, ind)
     z = apply_moments(split.select("county_fips_code", "part", *ind), moments)
-    model = fit_pca(z.where(F.col("part") == "train"), ind, max_k, variance_ratio)
-    return ComponentAnalysis(split, z, ind, model)
+    features = varying(moments)
+    model = fit_pca(z.where(F.col("part") == "train"), features, max_k, variance_ratio)
+    return ComponentAnalysis(split, z, features, model)
 
 
 def childcare_alternating_split_query(spark: SparkSession, root: str) -> DataFrame:
@@ -316,6 +317,30 @@ def winner_classifier_query(spark: SparkSession, root: str, components: int = 8)
     return spark.createDataFrame([(j + 1, float(w[j])) for j in range(components)], "j long, w double")
 
 
+def winner_holdout_predictions(ca: ComponentAnalysis, labels: DataFrame) -> DataFrame:
+    """Probability that a test county voted REP, from components and weights learned on train counties.
+
+    Scores of all rows are divided by their spread among train rows.  A
+    component without spread, as in a tiny table, tells nothing and is left out.
+    """
+    scores = ca.z.select("county_fips_code", "part", *[e.alias(n) for n, e in score_columns(ca.model).items()])
+    spread = fit_moments(scores.where("part = 'train'"), list(score_columns(ca.model)))
+    parts = varying(spread)
+    scaled = scores.select("county_fips_code", "part", *[(F.col(c) / spread[c][1]).alias(c) for c in parts])
+    rows = scaled.join(labels.where("label is not null"), "county_fips_code").checkpoint()
+    train = rows.where("part = 'train'").withColumn("rep", (F.col("label") == "REP").cast("double"))
+    weights, _ = fit_ridge_logistic(train, parts, "rep", lam=1.0)
+    total = F.lit(0.0)
+    for c, w in zip(parts, weights, strict=True):
+        total = total + F.lit(float(w)) * F.col(c)
+    tested = rows.where("part = 'test'").select("county_fips_code", "label", (1 / (1 + F.exp(-total))).alias("p_rep"))
+    return tested.withColumn("predicted", F.when(F.col("p_rep") >= 0.5, "REP").otherwise("DEM"))
+
+
+def winner_holdout_predictions_query(spark: SparkSession, root: str) -> DataFrame:
+    return winner_holdout_predictions(component_analysis(spark, root), winner_labels(spark, root))
+
+
 def childcare_pca_scores_query(spark: SparkSession, root: str, max_k: int = 8, variance_ratio: float = 0.99) -> DataFrame:
     """The whole chain on the winner-feature rows.
 
@@ -332,9 +357,10 @@ def childcare_pca_scores_query(spark: SparkSession, root: str, max_k: int = 8, v
     split = alternating_split(rows, ["state_name", "county", "winner", *ind])
     moments = fit_moments(split.where(F.col("part") == "train"), ind)
     z = apply_moments(split, moments)
-    train_fit = fit_pca(z.where(F.col("part") == "train"), ind, max_k, variance_ratio)
+    features = varying(moments)
+    train_fit = fit_pca(z.where(F.col("part") == "train"), features, max_k, variance_ratio)
     test_scores = scores_long(z.where(F.col("part") == "test"), train_fit, ["position"])
-    refit = fit_pca(z, ind, max_k, variance_ratio)
+    refit = fit_pca(z, features, max_k, variance_ratio)
     all_scores = scores_long(z, refit, ["position"])
     stats = all_scores.groupBy("component").agg(F.avg("score").alias("_m"), F.stddev_samp("score").alias("_s"))
     s = all_scores.join(F.broadcast(stats), "component").select(

@@ -8,12 +8,12 @@ count makes its total unknown rather than silently smaller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.text import strip_suffix
 from tablelab.operators.relational import larger_label, strict_sum
-from tablelab.session import scratch_path
+from tablelab.session import broadcast_if_small, scratch_path
 from tablelab.sources.tables import read_table
 
 
@@ -158,3 +158,49 @@ SELECT reason, count(*) AS n FROM (
               ELSE 'clean' END AS reason
   FROM us_elections) GROUP BY reason
 """
+
+
+# --------------------------------------------------------------------------
+# County codes of returns.
+
+def plain_county_name(col: str) -> Column:
+    """A county name without white space at its end and without a final County, Parish, Borough or city."""
+    return F.regexp_replace(F.regexp_replace(col, r"\s+\z", ""), r"\s+(County|Parish|Borough|city)\z", "")
+
+
+def election_county_codes(elections: DataFrame, counties: DataFrame) -> DataFrame:
+    """The county code of every distinct (state, county, fips) of the returns, and how it was found.
+
+    ``match`` is ``code`` if the reported code is known, ``name`` if exactly
+    one county of the state has the name, ``several`` if more have it (the
+    code is then null), and ``none`` otherwise.
+    """
+    named = elections.groupBy("state", "county", "fips").agg(F.count(F.lit(1)).alias("lines")).withColumn("name", plain_county_name("county"))
+    codes = broadcast_if_small(counties.select(F.col("county_fips_code").alias("fips"), F.lit(True).alias("known")).distinct())
+    names = counties.groupBy(F.col("state_abbreviation").alias("state"), plain_county_name("county_name").alias("name")).agg(
+        F.count(F.lit(1)).alias("counties"), F.min("county_fips_code").alias("named_code")
+    )
+    found = named.join(codes, "fips", "left").join(broadcast_if_small(names), ["state", "name"], "left")
+    match = F.when(F.col("known"), "code").when(F.col("counties") == 1, "name").when(F.col("counties") > 1, "several").otherwise("none")
+    code = F.when(F.col("match") == "code", F.col("fips")).when(F.col("match") == "name", F.col("named_code"))
+    return found.withColumn("match", match).select("state", "county", "fips", "lines", "match", code.alias("county_fips_code"))
+
+
+def election_county_codes_query(spark: SparkSession, root: str) -> DataFrame:
+    return election_county_codes(read_table(spark, root, "us_elections"), read_table(spark, root, "counties"))
+
+
+_PLAIN_NAME_SQL = r"regexp_replace(regexp_replace({}, '\s+$', ''), '\s+(County|Parish|Borough|city)$', '')"
+ELECTION_COUNTY_CODES_SQL = f"""
+WITH e AS (SELECT state, county, fips, count(*) AS lines FROM us_elections GROUP BY ALL),
+n AS (SELECT e.*, (SELECT count(*) FROM counties c WHERE c.state_abbreviation = e.state
+                   AND {_PLAIN_NAME_SQL.format("c.county_name")} = {_PLAIN_NAME_SQL.format("e.county")}) AS named,
+             (SELECT min(county_fips_code) FROM counties c WHERE c.state_abbreviation = e.state
+              AND {_PLAIN_NAME_SQL.format("c.county_name")} = {_PLAIN_NAME_SQL.format("e.county")}) AS code,
+             coalesce(fips IN (SELECT county_fips_code FROM counties), false) AS known
+      FROM e)
+SELECT state, county, fips, lines,
+       CASE WHEN known THEN 'code' WHEN named = 1 THEN 'name' WHEN named > 1 THEN 'several' ELSE 'none' END AS match,
+       CASE WHEN known THEN fips WHEN named = 1 THEN code END AS county_fips_code
+FROM n
+"""

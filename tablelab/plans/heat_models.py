@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.random import inverse_gamma_3_2, normal, normal_pair
 from tablelab.operators import effects as ef
-from tablelab.operators.density import histogram_kernel_density
+from tablelab.operators.density import histogram_kernel_density, values_on_grid
+from tablelab.operators.leave_one_out import hierarchical_points, leave_one_out_score, simple_points
 from tablelab.operators.summaries import histogram_summary
 from tablelab.plans.sauces import sauce_word_features
 from tablelab.session import broadcast_if_small, spread
@@ -213,3 +214,33 @@ def posterior_predictive_density_query(spark: SparkSession, root: str, draws: in
     d = heat_data(spark, root)
     p = posterior_predictions(spark, d, draws, 1, seed)
     return histogram_kernel_density(p, "y", ["scenario"]).select("scenario", "point", "x", "density")
+
+
+def prior_predictive_density_query(spark: SparkSession, root: str, draws: int = 1000, seed: int = 1) -> DataFrame:
+    """Density of each model's prior predictions from -50 to 50 in steps of 0.1.
+
+    Values beyond the ends count in the total and nowhere else, so heavy tails
+    don't pile up at the ends.
+    """
+    predictions = prior_predictions(heat_data(spark, root).rows, draws, seed)
+    return values_on_grid(predictions, "y", "model", ["simple", "hierarchical"], -50.0, 0.1, 1001)
+
+
+def heat_model_comparison_query(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of both models' scores for rows they haven't seen, their difference and its standard error."""
+    d = heat_data(spark, root)
+    words = broadcast_if_small(d.stats.select("word", "n", "ybar"))
+    rows = spread(d.rows.where("y is not null").select("word", "group_code", "y")).join(words, "word")
+    known = (F.col("group_code"), F.col("y"), F.col("n"), F.col("ybar"))
+    scores = rows.select(
+        leave_one_out_score(simple_points(d.summary), *known).alias("simple"),
+        leave_one_out_score(hierarchical_points(d.summary), *known).alias("hierarchical"),
+    )
+    gain = F.col("hierarchical") - F.col("simple")
+    return scores.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("simple").alias("elpd_simple"),
+        F.sum("hierarchical").alias("elpd_hierarchical"),
+        F.sum(gain).alias("difference"),
+        (F.sqrt(F.count(F.lit(1))) * F.stddev_samp(gain)).alias("difference_se"),
+    )

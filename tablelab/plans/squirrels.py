@@ -6,10 +6,17 @@ values); a null colour is its own group where the job says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablelab.functions.stats import chi_squared_tail
 from tablelab.operators.smote import smote
+from tablelab.session import checkpoint_root
 from tablelab.sources.tables import read_table
 
 # The twelve behaviour flags used as features, in this order.
@@ -137,3 +144,110 @@ def fur_class_rebalance_query(spark: SparkSession, root: str, classes: tuple[str
     feats = behaviour_features(read_table(spark, root, "squirrels"))
     out = smote(feats, "primary_fur_color", "sighting_id", BEHAVIOURS, list(classes), n, k, seed)
     return out.withColumnRenamed("primary_fur_color", "fur_color")
+
+
+def colour_name(col: str = "primary_fur_color") -> Column:
+    """A fur colour without surrounding spaces and in lower case; null if unknown or blank."""
+    return F.when(F.col(col).rlike(r"\S"), F.lower(F.trim(col)))
+
+
+@F.pandas_udf(T.DoubleType())
+def _tail(x: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(a) else chi_squared_tail(a, int(b)) for a, b in zip(x, df, strict=True)], dtype=float)
+
+
+def fur_behaviour_tests(squirrels: DataFrame, behaviours: list[str] = BEHAVIOURS) -> DataFrame:
+    """Pearson's chi-squared test of fur colour against each behaviour, and the strength of the link.
+
+    The sightings are read once and leave a row of counts per colour; all
+    tests follow from those.  A flag that is null counts as not shown.
+    """
+    known = squirrels.withColumn("colour", colour_name()).where("colour is not null")
+    counts = known.groupBy("colour").agg(F.count(F.lit(1)).alias("total"), *[F.count_if(F.col(b)).alias(b) for b in behaviours])
+    cells = counts.unpivot(["colour", "total"], behaviours, "behaviour", "shown")
+    whole = Window.partitionBy("behaviour")
+    cells = cells.withColumn("n", F.sum("total").over(whole)).withColumn("share", F.sum("shown").over(whole) / F.col("n"))
+    # With shares p and 1 - p, both cells of a colour add up to one term.
+    term = F.try_divide((F.col("shown") - F.col("total") * F.col("share")) ** 2, F.col("total") * F.col("share") * (1 - F.col("share")))
+    tests = cells.groupBy("behaviour").agg(F.first("n").alias("n"), (F.count(F.lit(1)) - 1).alias("df"), F.sum(term).alias("chi2"))
+    tests = tests.withColumn("chi2", F.when(F.col("df") > 0, F.col("chi2")))
+    tail = _tail("chi2", "df")
+    return tests.withColumn("tail", tail).select(
+        "behaviour", "n", "df", "chi2", F.when(F.col("tail") < 1e-9, 0.0).otherwise(F.col("tail")).alias("p_value"), F.sqrt(F.col("chi2") / F.col("n")).alias("strength")
+    )
+
+
+def fur_behaviour_tests_query(spark: SparkSession, root: str) -> DataFrame:
+    return fur_behaviour_tests(read_table(spark, root, "squirrels"))
+
+
+# --------------------------------------------------------------------------
+# A classifier of fur colour.
+
+def held_out(col: str = "unique_squirrel_id", folds: int = 5) -> Column:
+    """Whether an animal belongs to the fold kept apart; all its sightings do or none."""
+    return F.pmod(F.xxhash64(col), F.lit(folds)) == 0
+
+
+def train_colour_classifier(sightings: DataFrame, n: int = 1000, k: int = 5, seed: int = 1) -> LogisticRegressionModel:
+    """Multinomial logistic regression of ``colour`` on the behaviour flags, all colours weighing the same.
+
+    Every colour but the commonest gets ``n`` synthetic sightings between
+    neighbours.  As there are few combinations of flags, equal sightings are
+    counted first, so the fit reads a table whose size the flags bound.
+    Colours seen once only can't be interpolated and get no synthetic rows.
+    """
+    sizes = {r["colour"]: r["count"] for r in sightings.groupBy("colour").count().collect()}
+    if len(sizes) < 2:
+        raise ValueError("a classifier needs sightings of at least two colours")
+    rare = sorted(c for c in sizes if sizes[c] > 1 and c != max(sizes, key=lambda c: (sizes[c], c)))
+    rows = sightings.select("colour", *BEHAVIOURS)
+    if rare and n:
+        rows = rows.unionByName(smote(sightings, "colour", "sighting_id", BEHAVIOURS, rare, n, k, seed))
+    counted = rows.groupBy("colour", *BEHAVIOURS).agg(F.count(F.lit(1)).alias("rows"))
+    counted = counted.withColumn("weight", F.col("rows") / F.sum("rows").over(Window.partitionBy("colour")))
+    names = sorted(sizes)
+    label = F.array_position(F.lit(names), F.col("colour")) - 1
+    vectors = VectorAssembler(inputCols=BEHAVIOURS, outputCol="features").transform(counted.withColumn("label", label.cast("double")))
+    return LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, maxIter=100).fit(vectors.select("label", "features", "weight").checkpoint())
+
+
+def fur_color_classifier(squirrels: DataFrame, n: int = 1000, seed: int = 1) -> DataFrame:
+    """How well behaviour tells fur colour, on sightings of animals that the classifier never saw.
+
+    Per colour: ``trained`` and ``tested`` sightings, how many were
+    ``predicted`` to have it, ``hits``, ``recall`` and ``precision``, and
+    ``mean_probability``, what the model gave the true colour on average.
+    With k colours of equal weight, guessing has a recall of 1 / k.  Synthetic
+    sightings take part in training only.  Colours missing from the training
+    part can't be predicted; they have no hits.
+    """
+    rows = squirrels.withColumn("colour", colour_name()).where("colour is not null")
+    rows = rows.select("sighting_id", "colour", held_out().alias("apart"), *[F.coalesce(F.col(b).cast("double"), F.lit(0.0)).alias(b) for b in BEHAVIOURS])
+    train = rows.where("not apart")
+    names = sorted(r["colour"] for r in train.select("colour").distinct().collect())
+    model = train_colour_classifier(train, n, seed=seed)
+    # Equal flags get equal predictions, so each combination is scored once.
+    tested = rows.where("apart").groupBy("colour", *BEHAVIOURS).agg(F.count(F.lit(1)).alias("rows"))
+    scored = model.transform(VectorAssembler(inputCols=BEHAVIOURS, outputCol="features").transform(tested))
+    true = F.get(vector_to_array("probability"), (F.array_position(F.lit(names), F.col("colour")) - 1).cast("int"))
+    guess = F.element_at(F.lit(names), F.col("prediction").cast("int") + 1)
+    scored = scored.select("colour", "rows", guess.alias("guess"), F.coalesce(true, F.lit(0.0)).alias("true"))
+    sides = F.explode(F.array(
+        F.struct("colour", F.col("rows").alias("tested"), F.lit(0).cast("long").alias("predicted"), F.when(F.col("guess") == F.col("colour"), F.col("rows")).otherwise(0).alias("hits"), (F.col("true") * F.col("rows")).alias("true")),
+        F.struct(F.col("guess").alias("colour"), F.lit(0).cast("long").alias("tested"), F.col("rows").alias("predicted"), F.lit(0).cast("long").alias("hits"), F.lit(0.0).alias("true")),
+    ))
+    parts = scored.select(sides.alias("side")).select("side.*", F.lit(0).cast("long").alias("trained"))
+    trained = train.groupBy("colour").agg(F.count(F.lit(1)).alias("trained"))
+    parts = parts.unionByName(trained, allowMissingColumns=True)
+    counts = ["trained", "tested", "predicted", "hits"]
+    report = parts.groupBy("colour").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.sum("true").alias("true"))
+    return report.select(
+        F.col("colour").alias("fur_color"), *counts, F.try_divide("hits", "tested").alias("recall"),
+        F.try_divide("hits", "predicted").alias("precision"), F.try_divide("true", "tested").alias("mean_probability"),
+    )
+
+
+def fur_color_classifier_query(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return fur_color_classifier(read_table(spark, root, "squirrels"))

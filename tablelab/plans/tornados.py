@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelab.operators.gaps import runs_of_buckets
+from tablelab.session import checkpoint_root
 from tablelab.sources.tables import read_table
 
 
@@ -154,3 +156,42 @@ SELECT mag, count(*) AS storms, sum(inj) AS injuries, sum(fat) AS deaths,
        CASE WHEN sum(sum(fat)) OVER () <> 0 THEN sum(fat) / sum(sum(fat)) OVER () END AS death_share
 FROM tornados GROUP BY mag
 """
+
+
+def local_instant(date: Column, time: Column, zone: Column) -> Column:
+    """Instant of a wall-clock time ``HH:MM:SS`` in a named time zone; null for an invalid time or unknown zone.
+
+    A time that the clock shows twice is the earlier instant; one that it
+    skips is read with the offset before the change.
+    """
+    part = [F.substring(time, at, 2).try_cast("int") for at in (1, 4, 7)]
+    valid = time.rlike(r"\A[0-2][0-9]:[0-5][0-9]:[0-5][0-9]\z")
+    instant = F.try_make_timestamp(F.year(date), F.month(date), F.day(date), part[0], part[1], part[2].cast("decimal(16,6)"), zone)
+    return F.when(valid, instant)
+
+
+def tornado_outbreaks(tornados: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Longest runs of two or more storms that each start at most ``gap_hours`` after the one before.
+
+    Storms are summed up by stretches of time as long as the gap and by state
+    before anything is put in order, so neither a busy day nor a busy state
+    goes through one task.
+    """
+    gap = int(gap_hours * 3600)
+    storms = tornados.select(F.unix_seconds(local_instant(F.col("date"), F.col("time"), F.col("tz"))).alias("at"), "st", "inj", "fat", "mag")
+    by_state = storms.where(F.col("at").isNotNull()).groupBy(F.floor(F.col("at") / gap).alias("bucket"), "st").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("storms"),
+        F.sum("inj").alias("injuries"), F.sum("fat").alias("deaths"), F.max("mag").alias("max_mag"),
+    ).checkpoint()
+    runs = runs_of_buckets(by_state.groupBy("bucket").agg(F.min("first").alias("first"), F.max("last").alias("last")), gap)
+    outbreaks = by_state.join(runs, "bucket").groupBy("run").agg(
+        F.timestamp_seconds(F.min("first")).alias("started_at"), F.timestamp_seconds(F.max("last")).alias("ended_at"),
+        F.sum("storms").alias("storms"), F.count_distinct("st").alias("states"),
+        F.sum("injuries").alias("injuries"), F.sum("deaths").alias("deaths"), F.max("max_mag").alias("max_mag"),
+    )
+    return outbreaks.where("storms > 1").drop("run")
+
+
+def tornado_outbreaks_query(spark: SparkSession, root: str, gap_hours: float = 6) -> DataFrame:
+    checkpoint_root(spark)
+    return tornado_outbreaks(read_table(spark, root, "tornados"), gap_hours)

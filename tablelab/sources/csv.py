@@ -31,7 +31,8 @@ def read_csv(
     ``schema`` declares the column types and skips inference.  Without it the
     types are inferred (one extra pass over the data) and, when ``cast_to`` is
     given, each inferred column is cast to the type named there, so that a
-    small integer column still comes back as BIGINT.
+    small integer column still comes back as BIGINT.  Columns that are text
+    there are read as text, so digits in them keep their leading zeros.
     """
     reader = (
         spark.read.option("header", True)
@@ -65,6 +66,9 @@ def read_csv(
     else:
         df = reader.csv(path)
     if schema is None and cast_to is not None:
+        texts = {f.name for f in cast_to.fields if isinstance(f.dataType, T.StringType)}
+        inferred = [T.StructField(f.name, T.StringType() if f.name in texts else f.dataType) for f in df.schema]
+        df = reader.schema(T.StructType(inferred)).csv(path)
         df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in cast_to.fields])
     return df
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = [
-    "surveys", "counties", "childcare_costs", "us_elections", "tornados", "squirrels", "sauces", "chain_draws",
+    "surveys", "counties", "childcare_costs", "us_elections", "tornados", "squirrels", "sauces", "chain_draws", "documents",
 ]
 
 
