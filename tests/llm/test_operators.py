@@ -120,10 +120,24 @@ def test_a_chain_of_near_lines_is_one_group(spark):
     words = [f"w{i}" for i in range(60)]
     chain = [" ".join([*(f"new{i}" for i in range(12 * step)), *words[12 * step :]]) for step in range(4)]
     for order in list(permutations(range(4)))[::5]:
-        names = [f"{i:02d}".encode() for i in order]
-        lines = spark.createDataFrame(list(zip(names, chain)), "line binary, words string").select("line", line_dedup.word_codes(F.col("words")).alias("codes"))
-        groups = line_dedup.connected_components(line_dedup.near_lines(lines, 0.2))
-        assert {bytes(r.root) for r in groups.collect()} == {b"00"} and groups.count() == 4
+        kept = line_dedup.drop_repeated_lines(table(spark, [(i, chain[at]) for i, at in enumerate(order)])).where("dropped_lines = 0")
+        assert [r.doc_id for r in kept.collect()] == [0]
+
+
+def test_lines_of_one_pattern_with_other_words_stay(spark):
+    # Chat lines made up for this test: 3 of their 11 words differ, 2 may.
+    random = Random(7)
+    lines = {f"user {random.random()} {random.random()} {random.random()} joined the chat room today at noon" for _ in range(1000)}
+    got = line_dedup.drop_repeated_lines(table(spark, list(enumerate(sorted(lines)))))
+    assert got.where("dropped_lines > 0").count() == 0
+
+
+def test_variants_of_a_common_line_are_one_group(spark):
+    # More variants than a group holds before SimHash blocks divide it.
+    base = [f"w{i}" for i in range(30)]
+    lines = [" ".join([*base[: i % 30], f"other{i}", *base[i % 30 + 1 :]]) for i in range(6 * line_dedup.CELL)]
+    got = line_dedup.drop_repeated_lines(table(spark, list(enumerate(lines))))
+    assert [r.doc_id for r in got.where("dropped_lines = 0").collect()] == [0]
 
 
 def test_copies_with_blank_lines_leave_no_blank_documents(spark):
