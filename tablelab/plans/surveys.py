@@ -9,15 +9,14 @@ how it treats those rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.dates import month_start, year_start
 from tablelab.operators.numbering import attach_codes
 from tablelab.session import scratch_path
+from tablelab.sources.bucketed import merge_into_buckets
 from tablelab.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.date(1978, 1, 1)
@@ -346,46 +345,6 @@ WHERE rn = 1
 """
 
 
-def merge_into_buckets(
-    spark: SparkSession,
-    table_path: str,
-    batch: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    key: str | list[str] = "record_id",
-    buckets: int = 64,
-) -> DataFrame:
-    """Merge ``batch`` into a table stored at ``table_path`` partitioned by key bucket.
-
-    ``bucket = pmod(xxhash64(key...), buckets)`` (null keys hash too).  Only the buckets the batch
-    touches are read (partition pruning), merged with ``merge(current,
-    batch)`` and written back with dynamic partition overwrite; other
-    buckets are left as they are.  The merged buckets are checkpointed first,
-    so the write no longer reads the files it replaces.  Returns the table.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
-    if not touched:
-        if stored is None:  # an empty table, so that readers find its columns
-            batch.limit(0).write.parquet(f"{table_path}/bucket=0")
-        return spark.read.parquet(table_path).drop("bucket")
-    current = None if stored is None else stored.where(F.col("bucket").isin(touched)).drop("bucket")
-    merged = merge(current, batch).withColumn("bucket", bucket).checkpoint(eager=True)
-    (
-        merged.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    return spark.read.parquet(table_path).drop("bucket")
-
-
 def survey_sex_code_variants_query(spark: SparkSession, root: str) -> DataFrame:
     """Raw sex codes with their row counts, an upper-cased trimmed form and whether that form is M or F.
 

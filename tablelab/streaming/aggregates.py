@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelab.plans.surveys import merge_into_buckets, yearly_sex_counts
+from tablelab.plans.surveys import yearly_sex_counts
 from tablelab.plans.tornados import severe_tornado_counts
+from tablelab.sources.bucketed import merge_into_buckets, read_buckets
 
 
 def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
@@ -68,18 +69,13 @@ def run_aggregate_stream(
     query.awaitTermination()
 
 
-def read_current(spark: SparkSession, output: str) -> DataFrame:
-    """The current output table (the bucket column dropped)."""
-    return spark.read.parquet(output).drop("bucket")
-
-
 # --------------------------------------------------------------------------
 # The jobs.
 
 def yearly_sex_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     """Captures per (year, sex) after 1978-01-01, kept current as survey files arrive."""
     run_aggregate_stream(spark, source, schema, yearly_sex_counts, ["year", "sex"], checkpoint, output, files_per_batch)
-    return read_current(spark, output)
+    return read_buckets(spark, output)
 
 
 def monthly_plot_counts(surveys: DataFrame) -> DataFrame:
@@ -96,12 +92,12 @@ FROM surveys WHERE censusdate IS NOT NULL GROUP BY 1, 2
 
 def monthly_plot_captures_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     run_aggregate_stream(spark, source, schema, monthly_plot_counts, ["month", "plot"], checkpoint, output, files_per_batch)
-    return read_current(spark, output)
+    return read_buckets(spark, output)
 
 
 def severe_tornado_counts_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     run_aggregate_stream(spark, source, schema, severe_tornado_counts, ["yr"], checkpoint, output, files_per_batch)
-    return read_current(spark, output)
+    return read_buckets(spark, output)
 
 
 def draw_moments(draws: DataFrame) -> DataFrame:
@@ -119,4 +115,4 @@ FROM chain_draws GROUP BY model, parameter, level
 
 def draws_moments_stream(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, files_per_batch: int = 1000) -> DataFrame:
     run_aggregate_stream(spark, source, schema, draw_moments, ["model", "parameter", "level"], checkpoint, output, files_per_batch)
-    return read_current(spark, output)
+    return read_buckets(spark, output)

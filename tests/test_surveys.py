@@ -137,8 +137,7 @@ def test_partitioned_rerun_replaces_only_its_years(spark, sf0001, tmp_path):
 
 
 def test_bucketed_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
-    import os
-
+    from tablelab.sources.bucketed import published_buckets
     from tablelab.sources.tables import read_table
 
     s = read_table(spark, sf0001, "surveys")
@@ -146,11 +145,11 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
     sv.merge_into_buckets(spark, path, s.where("entered_at < '1995-01-01'"), sv.upsert_latest, buckets=16)
     one = s.where("entered_at >= '1995-01-01'").orderBy("entered_at").limit(1)
     touched = one.select(F.pmod(F.xxhash64("record_id"), F.lit(16)).alias("b")).collect()[0][0]
-    before = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("bucket=")}
+    _, before = published_buckets(spark, path)
     sv.merge_into_buckets(spark, path, one, sv.upsert_latest, buckets=16)
-    after = {d: os.listdir(os.path.join(path, d)) for d in os.listdir(path) if d.startswith("bucket=")}
+    _, after = published_buckets(spark, path)
     changed = {d for d in after if after[d] != before.get(d)}
-    assert changed == {f"bucket={touched}"}
+    assert changed == {touched}
     t = sv.merge_into_buckets(spark, path, s.where("entered_at >= '1995-01-01'"), sv.upsert_latest, buckets=16)
     t = sv.merge_into_buckets(spark, path, s.where("entered_at >= '1995-01-01'"), sv.upsert_latest, buckets=16)
     from oracle import duck
@@ -206,3 +205,25 @@ def test_csv_reads_line_breaks_inside_quotes(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
     rows = read_csv(spark, str(tmp_path / "notes.csv"), "id long, note string", multi_line=True).collect()
     assert [tuple(r) for r in rows] == [(1, "two\nlines"), (2, "one")]
+
+
+def test_a_merge_stopped_before_it_is_published_changes_nothing(spark, tmp_path, monkeypatch):
+    from tablelab.sources import bucketed
+
+    path = str(tmp_path / "latest")
+    columns = "record_id long, entered_at timestamp_ntz, weight double"
+    first = spark.createDataFrame([(i, dt.datetime(2000, 1, 1), 1.0) for i in range(50)], columns)
+    second = spark.createDataFrame([(i, dt.datetime(2001, 1, 1), 2.0) for i in range(40, 60)], columns)
+    bucketed.merge_into_buckets(spark, path, first, sv.upsert_latest, buckets=4)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(bucketed, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            bucketed.merge_into_buckets(spark, path, second, sv.upsert_latest, buckets=4)
+    assert sorted(map(tuple, bucketed.read_buckets(spark, path).collect())) == sorted(map(tuple, first.collect()))
+    for _ in range(2):  # the batch again, and once more
+        table = bucketed.merge_into_buckets(spark, path, second, sv.upsert_latest, buckets=4)
+        assert sorted((r.record_id, r.weight) for r in table.collect()) == [(i, 1.0 if i < 40 else 2.0) for i in range(60)]
