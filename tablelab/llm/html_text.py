@@ -15,7 +15,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ TOKEN = re.compile(
     r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*+)[^>]*+>",
     re.S,
 )
+UNCLOSED = re.compile(r"<!--|<!\[CDATA\[")
 MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes template".split())
@@ -67,6 +69,32 @@ def _marked(tag: str, attrs: str, in_article: bool) -> bool:
     return named or (tag == "header" and not in_article)
 
 
+class _Open:
+    """Open elements from the outermost in: tag, element and whether it is left out.
+
+    The places of every tag are kept, so that no page, however broken, makes
+    a tag go through all open elements.
+    """
+
+    def __init__(self) -> None:
+        self.rows: list[tuple[str, int, bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def push(self, tag: str, node: int, out: bool) -> None:
+        self.places[tag].append(len(self.rows))
+        self.rows.append((tag, node, out))
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost of some tags, 0 if none is open."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close(self, place: int) -> None:
+        """End the element at a place and all inside it."""
+        for tag, _, _ in self.rows[place:]:
+            self.places[tag].pop()
+        del self.rows[place:]
+
+
 class _Page:
     """Elements of one page as parallel lists, and its text blocks in order."""
 
@@ -106,9 +134,12 @@ class _Page:
 def parse(source: str) -> _Page:
     """Read elements and text blocks; unclosed and stray tags are tolerated."""
     page = _Page()
-    stack: list[tuple[str, int, bool]] = [("#page", 0, False)]  # tag, element, left out
+    stack = _Open()
+    stack.push("#page", 0, False)
     pieces: list[str] = []
     owner, at, size = 0, 0, len(source)
+    # No tag ends after the last ">", so none is looked for there.
+    tags_end = source.rfind(">") + 1
 
     def flush() -> None:
         text = " ".join("".join(pieces).split())
@@ -118,7 +149,7 @@ def parse(source: str) -> _Page:
 
     def text(raw: str) -> None:
         nonlocal owner
-        tag, node, out = stack[-1]
+        _, node, out = stack.rows[-1]
         if out or not raw:
             return
         if not pieces:
@@ -127,17 +158,21 @@ def parse(source: str) -> _Page:
         pieces.append(raw)
         n = len(raw.strip())
         page.chars[node] += n
-        if n and any(t == "a" for t, _, _ in stack):
+        if n and stack.last(("a",)):
             page.link_chars[node] += n
 
     while at < size:
-        m = TOKEN.search(source, at)
-        text(source[at : m.start() if m else size])
+        m = TOKEN.search(source, at, tags_end) if at < tags_end else None
         if not m:
+            rest = UNCLOSED.search(source, at)
+            text(source[at : rest.start() if rest else size])
             break
+        text(source[at : m.start()])
         at = m.end()
         tag = (m["tag"] or m["tag2"] or "").lower()
         if not tag:
+            if at == tags_end and UNCLOSED.match(m[0]) and not m[0].endswith(("-->", "]]>")):
+                break  # a comment without an end
             continue
         if tag in BLOCKS:
             flush()
@@ -145,39 +180,35 @@ def parse(source: str) -> _Page:
             if tag in ("body", "html"):  # what follows still belongs to the body
                 flush()
                 continue
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    if any(node in page.marked for _, node, _ in stack[i:]):
-                        flush()
-                    del stack[i:]
-                    break
+            place = stack.last((tag,))
+            if place:
+                if not page.marked.isdisjoint(node for _, node, _ in stack.rows[place:]):
+                    flush()
+                stack.close(place)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else size
             continue
         if tag in VOID:
-            if not stack[-1][2]:
-                page.tags[stack[-1][1]] += 1
-                if pieces:
+            if not stack.rows[-1][2]:
+                page.tags[stack.rows[-1][1]] += 1
+                if pieces and tag == "br":
                     pieces.append(" ")
             continue
-        ends = CLOSES.get(tag, ())
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] in ends or (stack[i][0] == "p" and tag in BLOCKS):
-                del stack[i:]
-                break
-            if stack[i][0] in HOLDS:
-                break
-        _, above, out = stack[-1]
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        out = out or tag in DROPPED
-        marked = not out and _marked(tag, m["attrs"] or "", inside)
-        if marked or (out and not stack[-1][2]):
+        ends = (*CLOSES.get(tag, ()), *(("p",) if tag in BLOCKS else ()))
+        place = stack.last(ends) if ends else 0
+        if place > stack.last(HOLDS):
+            stack.close(place)
+        _, above, out = stack.rows[-1]
+        inside = stack.last(("article", "main")) > 0
+        left_out = out or tag in DROPPED
+        marked = not left_out and _marked(tag, m["attrs"] or "", inside)
+        if marked or (left_out and not out):
             flush()
-        stack.append((tag, above if out else page.add(tag, above), out))
+        stack.push(tag, above if left_out else page.add(tag, above), left_out)
         if marked:
-            page.marked.add(stack[-1][1])
+            page.marked.add(stack.rows[-1][1])
     flush()
     page.leave_out_marked()
     return page

@@ -30,7 +30,7 @@ UNKNOWN = "und"
 def slots(text: str | None) -> np.ndarray:
     """Hash slots of all n-grams of a text, one entry for each occurrence; empty without a letter."""
     words = NO_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    if not words:
+    if not any(map(str.isalpha, words)):  # fractions and numerals are word characters, but no letters
         return np.zeros(0, np.uint32)
     c = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), np.uint32)
     one = c * np.uint32(0x9E3779B1)

@@ -6,6 +6,7 @@ import hashlib
 import re
 from itertools import permutations
 from random import Random
+from time import perf_counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,22 @@ def test_text_outside_body_belongs_to_the_page():
     assert PASSAGE in html_text.main_text(f"<html><p>early</p><body><div><p>{PASSAGE}</p></div></body></html>")
 
 
+def test_only_line_breaks_separate_words_of_a_block():
+    assert html_text.main_text(f"<p>{PASSAGE} super<wbr>cali Pre<img src=x>fix one<br>two</p>") == f"{PASSAGE} supercali Prefix one two"
+
+
+@pytest.mark.parametrize("part", ["<font>x ", "<a ", "</b><p>x<font>", "<li><b>x ", "<!-- x ", '<a "', "<table><font><p>y "])
+def test_broken_pages_take_time_in_proportion(part):
+    page = f"<body><p>{PASSAGE}</p>" + part * (1_000_000 // len(part))
+    start = perf_counter()
+    assert PASSAGE in html_text.main_text(page)
+    assert perf_counter() - start < 60
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    assert [len(language_id.slots(x)) for x in ("½ ²³ Ⅷ 12 _ !", None, "")] == [0, 0, 0] and len(language_id.slots("é 1")) > 0
+
+
 @pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "page-widget", "widget"])
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_a_wrapper_named_like_a_sidebar_keeps_its_article(name, tag):
@@ -219,3 +236,17 @@ def test_classifiers_take_odd_texts(spark, odd):
     assert got[4] == ("und", 0.0) and got[5] == ("und", 0.0)
     toxic = toxicity.fit_toxicity([("you idiot", 1), ("fine day", 0)] * 9)
     assert odd.select(toxicity.toxicity_score(toxic, F.col("text")).alias("s")).where("s between 0 and 1").count() == odd.count()
+
+
+def test_empty_tables_and_partitions(spark, odd):
+    none = odd.limit(0)
+    benchmark = spark.createDataFrame([], "item_id bigint, text string")
+    for rows in (
+        license_scan.scan_licenses(none), fingerprints.edited_fingerprints(none), html_text.extract_main_text(none, "text"), ngram_join.join_similar(none),
+        decontamination.find_leaks(none, benchmark), mixing.mix_sources(none), line_dedup.drop_repeated_lines(none),
+    ):
+        assert rows.count() == 0
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    for rows in (none, odd.repartition(30)):
+        model = quality.quality_model(rows, labels)
+        assert rows.select(quality.quality_score(model, F.col("text")).alias("s")).where("s between 0 and 1").count() == rows.count()
