@@ -390,3 +390,40 @@ SELECT species_id, decade, count(*) FILTER (WHERE code = 'F') AS females, count(
        count(*) FILTER (WHERE code = 'F') / count(*) AS female_share
 FROM k GROUP BY species_id, decade
 """
+
+
+# --------------------------------------------------------------------------
+# Clean records.
+
+def tagged_records(surveys: DataFrame) -> DataFrame:
+    """The latest entry of every record with the first ``reason`` to set it aside, null if there is none."""
+    day = F.col("censusdate")
+    same_day = (F.year(day) == F.col("year")) & (F.month(day) == F.col("month")) & (F.day(day) == F.col("day"))
+    too_small = [F.coalesce((F.col(c) <= 0) | F.isnan(F.col(c).cast("double")), F.lit(False)) for c in ("weight", "hindfoot_length")]
+    reason = F.when(~F.coalesce(same_day, F.lit(False)), "date").when(too_small[0] | too_small[1], "measure")
+    return latest_entries(surveys).withColumn("reason", reason)
+
+
+def write_clean_records(surveys: DataFrame, clean_path: str, aside_path: str) -> None:
+    """Write usable records with tidy sex codes to one table, the others with their reason to another."""
+    tagged = tagged_records(surveys).checkpoint()
+    code = F.upper(F.trim("sex"))
+    clean = tagged.where("reason is null").withColumn("sex", F.when(code.isin("M", "F"), code))
+    clean.select("record_id", "censusdate", "plot", "species_id", "sex", "hindfoot_length", "weight").write.parquet(clean_path)
+    tagged.where("reason is not null").write.parquet(aside_path)
+
+
+def survey_clean_records_query(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "survey_records")
+    write_clean_records(read_table(spark, root, "surveys"), f"{base}/clean", f"{base}/aside")
+    return spark.read.parquet(f"{base}/clean")
+
+
+SURVEY_CLEAN_RECORDS_SQL = f"""
+WITH l AS ({SURVEY_RECORD_UPSERT_SQL})
+SELECT record_id, censusdate, plot, species_id,
+       CASE WHEN upper(trim(sex)) IN ('M', 'F') THEN upper(trim(sex)) END AS sex, hindfoot_length, weight
+FROM l
+WHERE year(censusdate) = year AND month(censusdate) = month AND day(censusdate) = day
+  AND (weight IS NULL OR (weight > 0 AND NOT isnan(weight))) AND (hindfoot_length IS NULL OR hindfoot_length > 0)
+"""

@@ -227,3 +227,20 @@ def test_a_merge_stopped_before_it_is_published_changes_nothing(spark, tmp_path,
     for _ in range(2):  # the batch again, and once more
         table = bucketed.merge_into_buckets(spark, path, second, sv.upsert_latest, buckets=4)
         assert sorted((r.record_id, r.weight) for r in table.collect()) == [(i, 1.0 if i < 40 else 2.0) for i in range(60)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_records_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    check_against_sql(sv.survey_clean_records_query(spark, root), sv.SURVEY_CLEAN_RECORDS_SQL, root)
+
+
+def test_records_are_set_aside_for_their_first_reason(spark):
+    # Captures made up for this test; the first record's later entry is the bad one.
+    day, entered = dt.date(2000, 5, 1), dt.datetime(2000, 6, 1)
+    rows = [
+        (1, day, 2000, 5, 1, 9.0, 20, entered), (1, None, 2000, 5, 1, -1.0, 20, dt.datetime(2001, 1, 1)), (2, day, 2000, 5, 2, 9.0, 20, entered),
+        (3, day, 2000, 5, 1, float("nan"), 20, entered), (4, day, 2000, 5, 1, None, 0, entered), (5, day, 2000, 5, 1, None, None, entered),
+    ]
+    table = spark.createDataFrame(rows, "record_id long, censusdate date, year long, month long, day long, weight double, hindfoot_length long, entered_at timestamp_ntz")
+    assert {r.record_id: r.reason for r in sv.tagged_records(table).collect()} == {1: "date", 2: "date", 3: "measure", 4: "measure", 5: None}
