@@ -15,11 +15,11 @@ Everything runs on DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import punctuation
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm.line_dedup import normalised
 from tablelab.sources.tables import read_table
 
 WORDS = 5
@@ -40,6 +40,11 @@ NOTICES = {
 }
 
 
+def normalised(line: Column) -> Column:
+    """Lower case, without ASCII punctuation and outer spaces."""
+    return F.trim(F.translate(F.lower(line), punctuation, ""))
+
+
 def shingle_hashes(text: Column) -> Column:
     """Hashes of all five-word shingles in order; none for a text under five words."""
     words = F.split(F.regexp_replace(normalised(F.coalesce(text, F.lit(""))), r"\s+", " "), " ")

@@ -8,6 +8,7 @@ from itertools import permutations
 from random import Random
 from time import perf_counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -250,3 +251,22 @@ def test_empty_tables_and_partitions(spark, odd):
     for rows in (none, odd.repartition(30)):
         model = quality.quality_model(rows, labels)
         assert rows.select(quality.quality_score(model, F.col("text")).alias("s")).where("s between 0 and 1").count() == rows.count()
+
+
+def test_word_edits_equal_the_plain_table_of_distances():
+    random = Random(11)
+    for _ in range(2000):
+        a, b = ([random.randrange(4) for _ in range(random.randrange(14))] for _ in range(2))
+        assert line_dedup.word_edits(a, b) == _word_edits(a, b)
+
+
+def test_lines_and_words_are_read_from_bytes_as_from_text():
+    random = Random(1)
+    texts = ["".join(random.choice("abé ,\n\t.") for _ in range(random.randrange(60))) for _ in range(500)]
+    texts += [None, "", ".,", "\n\n a b c d e", "a b c\nd e f g h", f"{'x' * 100} {'x' * 101} x{'y' * 99}"]
+    owner, at, sizes, hashes = line_dedup.hashed_lines(pa.array(texts)[3:], 2)
+    plain = [(i, n, line.split()) for i, t in enumerate(texts[3:]) for n, line in enumerate((t or "").translate(str.maketrans("", "", ",.")).split("\n"))]
+    plain = [x for x in plain if len(x[2]) >= 2]
+    assert [(i, n, len(words)) for i, n, words in plain] == list(zip(owner.tolist(), at.tolist(), sizes.tolist()))
+    words = [word for *_, line in plain for word in line]
+    assert len(set(zip(words, hashes.tolist(), strict=True))) == len(set(words)) == len(set(hashes.tolist()))
