@@ -135,13 +135,36 @@ def test_lines_of_one_pattern_with_other_words_stay(spark):
 
 
 def test_variants_of_a_common_line_are_one_group(spark):
-    # More variants than a group holds before SimHash blocks divide it.
+    # More variants than are compared with each other at once.
     base = [f"w{i}" for i in range(30)]
     lines = [" ".join([*base[: i % 30], f"other{i}", *base[i % 30 + 1 :]]) for i in range(6 * line_dedup.CELL)]
     got = line_dedup.drop_repeated_lines(table(spark, list(enumerate(lines))))
     assert [r.doc_id for r in got.where("dropped_lines = 0").collect()] == [0]
 
 
+def test_near_copies_meet_among_many_lines_with_the_same_words(spark):
+    # Made-up lines: every second one is a near copy of the one before it, and most words are common to hundreds of lines.
+    random, lines = Random(3), []
+    for n in [10, 15, 20, 30] * 150:
+        line = ["all", "of", "these", "lines", "start"] + [f"w{random.randrange(40)}" for _ in range(n - 5)]
+        near = list(line)
+        for at in random.sample(range(n), n // 5):
+            near[at] = f"new{random.randrange(10**9)}"
+        lines += [" ".join(line), " ".join(near)]
+    got = line_dedup.drop_repeated_lines(table(spark, list(enumerate(lines)))).where("dropped_lines = 1")
+    assert {r.doc_id for r in got.collect()} >= set(range(1, len(lines), 2))
+
+
+def test_near_copies_with_far_simhashes_are_found(spark):
+    # Made-up lines: one word in a fifth of the places turns most of a SimHash.
+    lines = []
+    for i in range(100):
+        line = [f"w{i}x{at}" for at in range(50)]
+        lines += [" ".join(line), " ".join("new" if at % 5 == 2 else word for at, word in enumerate(line))]
+    got = line_dedup.drop_repeated_lines(table(spark, list(enumerate(lines)))).where("dropped_lines = 1")
+    assert sorted(r.doc_id for r in got.collect()) == list(range(1, 200, 2))
+
+
 def test_copies_with_blank_lines_leave_no_blank_documents(spark):
     text = f"{PASSAGE}\n\n{' '.join(f'word{i}' for i in range(20))}\n \t\n"
     kept = corpus_pipeline.drop_repeated_lines(spark, table(spark, [(i, text) for i in range(4)]), "")
