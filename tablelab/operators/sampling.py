@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 from tablelab.operators.numbering import number_rows
 
 
+def sums_of_draws(values: np.ndarray, draws: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """For each number in ``draws``, the sum of so many values drawn with replacement.
+
+    One sum is drawn at a time, so memory does not grow with their number.
+    """
+    return np.array([np.add.reduceat(values[rng.integers(0, len(values), n)], [0])[0] for n in draws.tolist()])
+
+
 def bootstrap_means(values: DataFrame, value: str, replicates: int = 1000, seed: int = 1, block_size: int | None = None) -> DataFrame:
     """One row per replicate 1..B: n and the mean of n values drawn with replacement.
 
@@ -57,9 +65,7 @@ def bootstrap_means(values: DataFrame, value: str, replicates: int = 1000, seed:
         cnt = cnt.sort_values("replicate")
         m = cnt["m"].to_numpy(dtype=np.int64)
         rng = np.random.default_rng([int(seed), 7, int(vals["block"].iloc[0])])
-        picks = x[rng.integers(0, len(x), int(m.sum()))]
-        starts = np.concatenate([[0], np.cumsum(m)[:-1]])
-        return pd.DataFrame({"replicate": cnt["replicate"].to_numpy(dtype=np.int64), "s": np.add.reduceat(picks, starts)})
+        return pd.DataFrame({"replicate": cnt["replicate"].to_numpy(dtype=np.int64), "s": sums_of_draws(x, m, rng)})
 
     partial = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(sample_block, "replicate long, s double")
     return partial.groupBy("replicate").agg((F.sum("s") / F.lit(float(n))).alias("mean")).select(

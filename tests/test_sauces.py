@@ -1,8 +1,10 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from tablelab.operators.sampling import sums_of_draws
 from tablelab.plans import sauces as sc
 from oracle import check_against_sql, duck
 
@@ -116,3 +118,13 @@ def test_bootstrap_draws_every_value_uniformly(spark):
     means = np.array([r["mean"] for r in rows])
     assert abs(means.mean() - 4.5) < 4 * np.std(np.arange(10)) / math.sqrt(10 * 3000)
     assert np.allclose((means * 10) % 1, 0, atol=1e-9) | np.allclose((means * 10) % 1, 1, atol=1e-9)
+
+
+def test_bootstrap_draws_take_bounded_memory():
+    values, draws = np.arange(1000.0), np.full(500, 20_000)
+    tracemalloc.start()
+    sums = sums_of_draws(values, draws, np.random.default_rng(1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All ten million draws at once would take 160 MB.
+    assert peak < 2_000_000 and abs(sums.mean() / 20_000 - 499.5) < 1
