@@ -165,6 +165,14 @@ def test_near_copies_with_far_simhashes_are_found(spark):
     assert sorted(r.doc_id for r in got.collect()) == list(range(1, 200, 2))
 
 
+def test_the_pipeline_drops_near_copies_with_far_simhashes(spark):
+    # A line made up for this test, and a copy with one word in a fifth of the places.
+    line = [f"w{at}" for at in range(50)]
+    near = ["new" if at % 5 == 2 else word for at, word in enumerate(line)]
+    kept = corpus_pipeline.drop_repeated_lines(spark, table(spark, [(0, " ".join(line)), (1, " ".join(near))]), "")
+    assert [r.doc_id for r in kept.collect()] == [0]
+
+
 def test_copies_with_blank_lines_leave_no_blank_documents(spark):
     text = f"{PASSAGE}\n\n{' '.join(f'word{i}' for i in range(20))}\n \t\n"
     kept = corpus_pipeline.drop_repeated_lines(spark, table(spark, [(i, text) for i in range(4)]), "")
