@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from itertools import permutations
+from pathlib import Path
 from random import Random
 from time import perf_counter
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablelab.llm import decontamination, fingerprints, html_text, language_id, license_scan, line_dedup, mixing, ngram_join, quality, toxicity
+from tablelab.session import checkpoint_root
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, copy int, `row` string"
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards boldly judge my vow of quartz"
@@ -142,6 +144,23 @@ def test_variants_of_a_common_line_are_one_group(spark):
     assert [r.doc_id for r in got.where("dropped_lines = 0").collect()] == [0]
 
 
+def test_line_removal_deletes_its_intermediate_tables(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    lines = [PASSAGE, PASSAGE + " again", "five words of another line", "five words of another line"]
+    got = line_dedup.drop_repeated_lines(table(spark, list(enumerate(lines))))
+    left = {path.name.rpartition("-")[0] for path in set(folder.iterdir()) - before}
+    assert not left & {"meeting-lines", "met", "met-words", "pairs", "links", "more-links", "firsts"}
+    assert [r.doc_id for r in got.where("dropped_lines = 0").orderBy("doc_id").collect()] == [0, 2]
+
+
+def test_many_variants_give_fewer_edges_than_lines(spark):
+    names = ["cell", "a", "place", "length", *line_dedup.PARITIES, "root"]
+    members = spark.createDataFrame([(1, i, 3, 20, 1 << i % 60, 0, 0, 0, i) for i in range(500)], ", ".join(f"{name} bigint" for name in names))
+    edges = line_dedup.lines_apart(members, 0.2).collect()
+    assert len(edges) <= 500 and {r.a for r in edges} == set(range(500)) and len({r.b for r in edges}) == 1
+
+
 def test_near_copies_meet_among_many_lines_with_the_same_words(spark):
     # Made-up lines: every second one is a near copy of the one before it, and most words are common to hundreds of lines.
     random, lines = Random(3), []
