@@ -317,11 +317,13 @@ def latest_entries(rows: DataFrame) -> DataFrame:
     """One row per record_id: the row with the greatest entered_at.
 
     ``max_by`` is a partial-then-final aggregate, so a record with many
-    corrections is combined map-side before the shuffle.
+    corrections is combined map-side before the shuffle.  Rows with a column
+    ``bucket``, which follows from the key, are grouped where they are if they
+    were shuffled by it.
     """
     cols = [c for c in rows.columns]
     packed = F.max_by(F.struct(*cols), F.col("entered_at")).alias("_r")
-    return rows.groupBy("record_id").agg(packed).select("_r.*")
+    return rows.groupBy(*(c for c in ("bucket", "record_id") if c in cols)).agg(packed).select("_r.*")
 
 
 def upsert_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:

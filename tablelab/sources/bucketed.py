@@ -47,13 +47,17 @@ def publish(spark: SparkSession, table_path: str, version: int, folders: dict[in
     spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{table_path}/published")
 
 
-def merge_into_buckets(spark: SparkSession, table_path: str, batch: DataFrame, merge: Merge, key: str | list[str] = "record_id", buckets: int = 64) -> DataFrame:
+def merge_into_buckets(spark: SparkSession, table_path: str, batch: DataFrame, merge: Merge, key: str | list[str] = "record_id", buckets: int = 64, in_buckets: bool = False) -> DataFrame:
     """Merge ``batch`` into the table at ``table_path`` and return the table.
 
     ``bucket = pmod(xxhash64(key...), buckets)`` (null keys hash too); the
     number of buckets has to be the same in all merges.  Only the buckets that
     the batch touches are read, merged with ``merge(current, batch)``, which
     keeps the batch's keys, and written anew.  One merge at a time may run.
+
+    With ``in_buckets``, ``merge`` gets and returns a column ``bucket``.  Both
+    inputs are then shuffled by it beforehand, so a merge that groups by
+    ``bucket`` and the key needs no other shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
@@ -65,8 +69,13 @@ def merge_into_buckets(spark: SparkSession, table_path: str, batch: DataFrame, m
         # Without a stored bucket the table's columns still come from one of its others.
         any_other = [f"{table_path}/data/{folder}" for folder in list(folders.values())[:1]]
         current = spark.read.parquet(*stored) if stored else spark.read.parquet(*any_other).limit(0) if folders else None
-        merged = merge(current, batch).withColumn("bucket", bucket)
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{table_path}/data/{new}")
+        if in_buckets:
+            # Four times as many partitions as buckets, so that few share one.
+            current, batch = (None if rows is None else rows.withColumn("bucket", bucket).repartition(4 * buckets, "bucket") for rows in (current, batch))
+            merged = merge(current, batch)
+        else:
+            merged = merge(current, batch).withColumn("bucket", bucket).repartition("bucket")
+        merged.write.partitionBy("bucket").parquet(f"{table_path}/data/{new}")
         publish(spark, table_path, version + 1, {b: f"{new}/bucket={b}" for b in touched})
     elif not folders:  # an empty table, so that readers find its columns
         batch.limit(0).write.parquet(f"{table_path}/data/{new}/bucket=0")

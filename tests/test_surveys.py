@@ -229,6 +229,23 @@ def test_a_merge_stopped_before_it_is_published_changes_nothing(spark, tmp_path,
         assert sorted((r.record_id, r.weight) for r in table.collect()) == [(i, 1.0 if i < 40 else 2.0) for i in range(60)]
 
 
+def test_an_upsert_in_buckets_shuffles_each_row_once(spark, tmp_path):
+    path, plans = str(tmp_path / "latest"), []
+    columns = "record_id long, entered_at timestamp_ntz, weight double"
+    first = spark.createDataFrame([(i, dt.datetime(2000, 1, 1), 1.0) for i in range(50)], columns)
+    second = spark.createDataFrame([(i, dt.datetime(2001, 1, 1), 2.0) for i in [*range(40, 60), 45]], columns)
+
+    def merge(current, batch):
+        merged = sv.upsert_latest(current, batch)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    for batch in (first, second, second):
+        table = sv.merge_into_buckets(spark, path, batch, merge, buckets=4, in_buckets=True)
+    assert sorted((r.record_id, r.weight) for r in table.collect()) == [(i, 1.0 if i < 40 else 2.0) for i in range(60)]
+    assert [plan.count("Exchange") for plan in plans] == [1, 2, 2]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_clean_records_match_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
