@@ -9,6 +9,7 @@ from pathlib import Path
 from random import Random
 from time import perf_counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -174,6 +175,22 @@ def test_near_copies_meet_among_many_lines_with_the_same_words(spark):
     assert {r.doc_id for r in got.collect()} >= set(range(1, len(lines), 2))
 
 
+def test_long_unrelated_lines_need_no_comparison():
+    # Made-up hashes stand for the words of 100 lines.
+    hashes, sizes = np.random.default_rng(2).integers(0, 1 << 32, 40_000, np.uint64), np.full(100, 400)
+    lines = pa.table({"place": np.zeros(100, np.int64), "length": sizes})
+    parity = np.stack(line_dedup.parities(hashes, sizes, line_dedup.WIDE), axis=1)
+    assert not list(line_dedup.partners(lines, parity, np.arange(100), 0.2))
+
+
+def test_words_are_read_only_for_lines_that_meet(spark):
+    docs = table(spark, [(i, f"made up line with the number {i}") for i in range(1000)])
+    lines = line_dedup.places_of_lines(docs, "doc_id", 5)
+    ids = lines.where("doc % 10 = 0").select("line")
+    read = {r.line for r in line_dedup.line_words(docs, 5, line_dedup.marks(ids)).collect()}
+    assert {r.line for r in ids.collect()} <= read and len(read) < 300
+
+
 def test_near_copies_with_far_simhashes_are_found(spark):
     # Made-up lines: one word in a fifth of the places turns most of a SimHash.
     lines = []
