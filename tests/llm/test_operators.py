@@ -183,6 +183,13 @@ def test_long_unrelated_lines_need_no_comparison():
     assert not list(line_dedup.partners(lines, parity, np.arange(100), 0.2))
 
 
+@pytest.mark.parametrize("bits", [(0, 1), (0, 63), (31, 63), (62, 63)])
+def test_lines_that_differ_in_two_bits_are_compared(bits):
+    lines = pa.table({"place": np.zeros(2, np.int64), "length": np.full(2, 10)})
+    parity = np.array([[0, 0, 0, 0], [0, 0, sum(1 << bit for bit in bits), 0]], np.uint64).view(np.int64)
+    assert [(i, others.tolist()) for i, others in line_dedup.partners(lines, parity, np.arange(2), 0.2)] == [(1, [0])]
+
+
 def test_words_are_read_only_for_lines_that_meet(spark):
     docs = table(spark, [(i, f"made up line with the number {i}") for i in range(1000)])
     lines = line_dedup.places_of_lines(docs, "doc_id", 5)
